@@ -1,0 +1,6 @@
+-- uses: build_gold
+SELECT sales_date, nf_number, distributor_name, sku, count(*) AS n_keys,
+       min(qty) AS min_qty, max(qty) AS max_qty
+FROM build_gold
+GROUP BY sales_date, nf_number, distributor_name, sku
+HAVING count(*) >= 2
