@@ -1,7 +1,7 @@
 """Column expressions used by every step. All are native Spark expressions."""
 
 from sellstar.functions.text import ci, cut, digits_only, remove_substrings, CI_COLLATION
-from sellstar.functions.dates import date_from_serial, parse_mixed_dates
+from sellstar.functions.dates import date_from_serial, ntz_literal, parse_mixed_dates
 from sellstar.functions.quantity import parse_quantity
 from sellstar.functions.keys import business_key, stable_id, product_model
 from sellstar.functions.taxid import (
@@ -18,6 +18,7 @@ __all__ = [
     "remove_substrings",
     "date_from_serial",
     "parse_mixed_dates",
+    "ntz_literal",
     "parse_quantity",
     "business_key",
     "stable_id",

@@ -46,3 +46,15 @@ def parse_mixed_dates(c: Column | str) -> Column:
         .when(s.rlike(ISO_PATTERN), F.try_to_date(s, "yyyy-MM-dd"))
         .when(s.rlike(DAY_FIRST_PATTERN), F.try_to_date(s, "dd/MM/yyyy"))
     )
+
+
+def ntz_literal(ts: _dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal of the wall-clock time ``ts``, whatever the zones."""
+    return F.make_timestamp_ntz(
+        F.lit(ts.year),
+        F.lit(ts.month),
+        F.lit(ts.day),
+        F.lit(ts.hour),
+        F.lit(ts.minute),
+        F.lit(ts.second + ts.microsecond / 1_000_000).cast("decimal(8,6)"),
+    )

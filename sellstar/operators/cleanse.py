@@ -129,8 +129,11 @@ def cast_silver_types(raw: DataFrame) -> DataFrame:
     )
 
 
-def silver_columns(raw: DataFrame) -> DataFrame:
-    """Typed silver columns of every raw row, before filtering and keying."""
+def silver_columns(raw: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
+    """Typed silver columns of every raw row, before filtering and keying.
+
+    ``carry`` adds source expressions (such as the original text) after them.
+    """
     tier2 = digits_only("tier2_partnercode")
     endc = digits_only("endcustomer_code")
     return raw.select(
@@ -148,6 +151,7 @@ def silver_columns(raw: DataFrame) -> DataFrame:
         cut("projeto", PROJECT_LEN).alias("projeto"),
         cut("type", TEXT_LEN).alias("type"),
         cut("week", WEEK_LEN).alias("week"),
+        *carry,
     )
 
 

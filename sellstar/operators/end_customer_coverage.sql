@@ -1,0 +1,5 @@
+-- uses: build_gold
+SELECT distributor_name, count(*) AS n_lines,
+       count(*) FILTER (WHERE endcustomer_code IS NOT NULL AND endcustomer_code <> '') AS with_end_customer,
+       count(*) FILTER (WHERE endcustomer_cnpj_id IS NOT NULL) AS resolved
+FROM build_gold GROUP BY distributor_name

@@ -1,0 +1,29 @@
+-- uses: build_gold
+WITH j AS (
+    SELECT s.business_key AS s_key, r.business_key AS r_key,
+           list_filter([
+               CASE WHEN s.business_key IS DISTINCT FROM r.business_key THEN 'business_key' END,
+               CASE WHEN s.cnpj_id IS DISTINCT FROM r.cnpj_id THEN 'cnpj_id' END,
+               CASE WHEN s.cnpj_revenda IS DISTINCT FROM r.cnpj_revenda THEN 'cnpj_revenda' END,
+               CASE WHEN s.endcustomer_cnpj_id IS DISTINCT FROM r.endcustomer_cnpj_id THEN 'endcustomer_cnpj_id' END,
+               CASE WHEN s.endcustomer_code IS DISTINCT FROM r.endcustomer_code THEN 'endcustomer_code' END,
+               CASE WHEN s.product_id IS DISTINCT FROM r.product_id THEN 'product_id' END,
+               CASE WHEN s.sku IS DISTINCT FROM r.sku THEN 'sku' END,
+               CASE WHEN s.distributor_name IS DISTINCT FROM r.distributor_name THEN 'distributor_name' END,
+               CASE WHEN s.distributor_id IS DISTINCT FROM r.distributor_id THEN 'distributor_id' END,
+               CASE WHEN s.sales_date IS DISTINCT FROM r.sales_date THEN 'sales_date' END,
+               CASE WHEN s.qty IS DISTINCT FROM r.qty THEN 'qty' END,
+               CASE WHEN s.nf_number IS DISTINCT FROM r.nf_number THEN 'nf_number' END,
+               CASE WHEN s.sales_type IS DISTINCT FROM r.sales_type THEN 'sales_type' END,
+               CASE WHEN s.load_ts IS DISTINCT FROM r.load_ts THEN 'load_ts' END,
+               CASE WHEN s.file_name IS DISTINCT FROM r.file_name THEN 'file_name' END,
+               CASE WHEN s.week IS DISTINCT FROM r.week THEN 'week' END,
+               CASE WHEN s.projeto IS DISTINCT FROM r.projeto THEN 'projeto' END
+           ], lambda x: x IS NOT NULL) AS diffs
+    FROM fact_sellout s FULL OUTER JOIN build_gold r ON s.business_key = r.business_key
+)
+SELECT coalesce(s_key, r_key) AS business_key,
+       CASE WHEN r_key IS NULL THEN 'only_stored' WHEN s_key IS NULL THEN 'new' ELSE 'changed' END AS change,
+       CASE WHEN s_key IS NOT NULL AND r_key IS NOT NULL THEN diffs ELSE CAST([] AS VARCHAR[]) END AS changed_columns
+FROM j
+WHERE s_key IS NULL OR r_key IS NULL OR len(diffs) > 0

@@ -1,0 +1,7 @@
+-- uses: build_gold
+SELECT load_ts, count(*) AS n_rows,
+       count(*) FILTER (WHERE cnpj_id IS NULL) AS no_reseller,
+       count(*) FILTER (WHERE endcustomer_code IS NOT NULL AND endcustomer_code <> '' AND endcustomer_cnpj_id IS NULL) AS no_end_customer,
+       count(*) FILTER (WHERE sku IS NOT NULL AND product_id IS NULL) AS no_product,
+       count(*) FILTER (WHERE distributor_id IS NULL) AS no_distributor
+FROM build_gold GROUP BY load_ts

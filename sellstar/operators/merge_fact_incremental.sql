@@ -1,0 +1,5 @@
+-- uses: build_gold
+SELECT * FROM fact_sellout f
+WHERE NOT EXISTS (SELECT 1 FROM build_gold g WHERE g.business_key = f.business_key)
+UNION ALL
+SELECT * FROM build_gold

@@ -1,0 +1,14 @@
+-- uses: build_silver, build_gold
+WITH r AS (
+    SELECT substr(file_name, 1, 255) AS file_name, CAST(strptime(load_ts, '%Y-%m-%d') AS TIMESTAMP) AS load_ts,
+           count(*) AS raw_rows
+    FROM sellout_raw GROUP BY 1, 2
+),
+s AS (SELECT file_name, load_ts, count(*) AS silver_rows, CAST(sum(qty) AS DECIMAL(28, 2)) AS silver_qty
+      FROM build_silver GROUP BY 1, 2),
+g AS (SELECT file_name, load_ts, count(*) AS gold_rows FROM build_gold GROUP BY 1, 2)
+SELECT r.file_name, r.load_ts, r.raw_rows, coalesce(s.silver_rows, 0) AS silver_rows, s.silver_qty,
+       coalesce(g.gold_rows, 0) AS gold_rows
+FROM r
+LEFT JOIN s ON s.file_name = r.file_name AND s.load_ts = r.load_ts
+LEFT JOIN g ON g.file_name = r.file_name AND g.load_ts = r.load_ts

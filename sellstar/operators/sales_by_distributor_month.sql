@@ -1,0 +1,4 @@
+-- uses: build_gold
+SELECT distributor_name, strftime(sales_date, '%Y-%m') AS month, count(*) AS n_lines,
+       CAST(sum(qty) AS DECIMAL(28, 2)) AS qty
+FROM build_gold GROUP BY 1, 2

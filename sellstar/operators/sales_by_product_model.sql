@@ -1,0 +1,5 @@
+-- uses: build_gold
+WITH m AS (SELECT product_id, min(model) AS model FROM dim_product GROUP BY product_id)
+SELECT m.model, count(*) AS n_lines, count(DISTINCT g.sku) AS n_skus, CAST(sum(g.qty) AS DECIMAL(28, 2)) AS qty
+FROM build_gold g LEFT JOIN m ON m.product_id = g.product_id
+GROUP BY m.model

@@ -1,0 +1,7 @@
+-- uses: build_gold
+WITH cg AS (SELECT cnpj_id, min(group_id) AS group_id FROM dim_company GROUP BY cnpj_id),
+gn AS (SELECT group_id, arg_min(group_number, group_id) AS group_number FROM dim_company_group GROUP BY group_id)
+SELECT gn.group_number, count(*) AS n_lines, count(DISTINCT g.cnpj_id) AS n_resellers,
+       CAST(sum(g.qty) AS DECIMAL(28, 2)) AS qty
+FROM build_gold g LEFT JOIN cg ON cg.cnpj_id = g.cnpj_id LEFT JOIN gn ON gn.group_id = cg.group_id
+GROUP BY gn.group_number

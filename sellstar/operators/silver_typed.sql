@@ -22,5 +22,7 @@ SELECT
                     regexp_replace(endcustomer_code, '[^0-9]', '', 'g')), 1, 50) AS cnpj_revenda,
     substr(projeto, 1, 100) AS projeto,
     substr(type, 1, 50) AS type,
-    substr(week, 1, 20) AS week
+    substr(week, 1, 20) AS week,
+    salesdate AS src_salesdate,
+    qty AS src_qty
 FROM sellout_raw

@@ -1,0 +1,9 @@
+-- uses: build_gold
+SELECT distributor_name, cnpj_revenda, qty, rank FROM (
+    SELECT distributor_name, cnpj_revenda, qty,
+           CAST(rank() OVER (PARTITION BY distributor_name ORDER BY qty DESC) AS INTEGER) AS rank
+    FROM (
+        SELECT distributor_name, cnpj_revenda, coalesce(CAST(sum(qty) AS DECIMAL(28, 2)), 0) AS qty
+        FROM build_gold WHERE cnpj_revenda IS NOT NULL GROUP BY 1, 2
+    ) p
+) r WHERE rank <= 10

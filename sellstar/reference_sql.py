@@ -51,4 +51,7 @@ def sql(name: str) -> str:
     if not deps:
         return body
     blocks = ",\n".join(f"{d} AS (\n{_read(d)[1]}\n)" for d in deps)
+    head = body.lstrip()
+    if head[:5].upper() == "WITH ":
+        return f"WITH {blocks},\n{head[5:]}"
     return f"WITH {blocks}\n{body}"
