@@ -11,6 +11,7 @@ from sellstar.functions import company_root as _root, expected_check_digits
 from sellstar.functions import digits_only, product_model as _model, stable_id as _stable_id
 from sellstar.jobs._inputs import Inputs
 from sellstar.operators import dimensions, merge, registry
+from sellstar.operators.registry_fetch import fetch_registry_batched as _fetch, recorded_fetch
 
 # Time stamp written into upserted dimension rows by the weekly run.
 DEFAULT_AS_OF = dt.datetime(2025, 1, 13, 0, 0, 0)
@@ -152,3 +153,16 @@ def explode_secondary_activities(spark: SparkSession, tables_dir: str) -> DataFr
 def merge_fact_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Inputs(spark, tables_dir)
     return merge.merge_fact_incremental(t.fact, t.gold)
+
+
+def fetch_registry_batched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Look up every valid missing tax id in batches, replaying the landed responses.
+
+    The recorded registry answers each id with its greatest landed body (NULL
+    when it has none); a replay needs no rate budget, so it does not pause.
+    """
+    t = Inputs(spark, tables_dir)
+    valid = _marked_missing(t).where("is_valid").select(F.col("cnpj").alias("request_cnpj"))
+    recorded = t.responses.groupBy("request_cnpj").agg(F.max("body").alias("recorded_body"))
+    ids = valid.join(recorded, "request_cnpj", "left")
+    return _fetch(ids, recorded_fetch(), pause_seconds=0.0)

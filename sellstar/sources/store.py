@@ -98,24 +98,40 @@ class TableStore:
         return reader.parquet(*paths)
 
     # -- writing -----------------------------------------------------------
-    def _new_version_path(self, table: str, kind: str) -> str:
+    def _new_version_path(self, table: str, kind: str, token: str | None = None) -> str:
         taken = [v.number for v, _ in self._all_versions(table)]
         number = (max(taken) if taken else 0) + 1
-        return f"{self._table_dir(table)}/{number:010d}-{kind}-{uuid.uuid4().hex[:16]}"
+        return f"{self._table_dir(table)}/{number:010d}-{kind}-{token or uuid.uuid4().hex[:16]}"
 
-    def _write(self, df: DataFrame, table: str, kind: str) -> str:
-        path = self._new_version_path(table, kind)
+    def _write(self, df: DataFrame, table: str, kind: str, token: str | None = None) -> str:
+        path = self._new_version_path(table, kind, token)
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def published_with_token(self, table: str, token: str) -> str | None:
+        """The published version written under ``token``, if any."""
+        for v in self.versions(table):
+            if v.path.rsplit("-", 1)[-1] == token:
+                return v.path
+        return None
+
     def publish(self, table: str, df: DataFrame) -> str:
         """Write ``df`` as the table's new full state; returns the version folder."""
         return self._write(df, table, "snapshot")
 
-    def append(self, table: str, df: DataFrame) -> str:
-        """Add ``df``'s rows to the table, creating it if absent."""
+    def append(self, table: str, df: DataFrame, token: str | None = None) -> str:
+        """Add ``df``'s rows to the table, creating it if absent.
+
+        With a ``token`` (lower-case hex naming one unit of work, such as a
+        stream's micro-batch) the append happens at most once: if a version
+        with that token is already published, nothing is written again.
+        """
+        if token is not None:
+            done = self.published_with_token(table, token)
+            if done:
+                return done
         kind = "append" if self.exists(table) else "snapshot"
-        return self._write(df, table, kind)
+        return self._write(df, table, kind, token)
 
     # -- run journal ---------------------------------------------------------
     def _marker(self, run: str, step: str) -> str:
