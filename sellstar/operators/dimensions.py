@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sellstar.functions import ci, digits_only, product_model, stable_id
 from sellstar.operators import merge, registry
+from sellstar.sources.tables import materialize
 
 PRODUCT_ID_PREFIX = "PROD"
 
@@ -64,7 +65,7 @@ def product_batch(skus: DataFrame) -> DataFrame:
 
 def backfill_products(silver: DataFrame, dim_product: DataFrame) -> DataFrame:
     """The product dimension after registering every missing SKU."""
-    batch = product_batch(anti_missing_products(silver, dim_product))
+    batch = materialize(product_batch(anti_missing_products(silver, dim_product)))
     return merge.upsert_product(dim_product, batch)
 
 
@@ -86,7 +87,7 @@ def backfill_companies(
     """Upsert enriched companies' groups, then the companies; returns both dimensions."""
     missing = anti_missing_companies(silver, dim_company)
     enriched = registry.enrich_companies(registry.split_valid_tax_ids(missing), responses)
-    batch = accepted_batch(enriched)
-    groups = merge.upsert_company_group(dim_company_group, batch, as_of)
+    batch = materialize(accepted_batch(enriched))
+    groups = materialize(merge.upsert_company_group(dim_company_group, batch, as_of))
     companies = merge.upsert_company(dim_company, groups, batch, as_of)
     return groups, companies

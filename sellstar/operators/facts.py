@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from sellstar.functions import ci
 from sellstar.operators.joins import (
     DEFAULT_BROADCAST_ROWS,
-    join_distributor,
-    join_end_customer,
-    join_product,
-    join_reseller,
+    Lookups,
+    lookup,
+    prepare_lookups,
 )
 from sellstar.schemas import AGGREGATED_COLUMNS, GOLD_COLUMNS
 
@@ -85,34 +84,36 @@ def latest_per_business_key(aggregated: DataFrame) -> DataFrame:
     return ranked.where(F.col("_rn") == 1).drop("_rn")
 
 
-def attach_dimension_ids(
-    lines: DataFrame,
-    dim_company: DataFrame,
-    dim_product: DataFrame,
-    dim_distributor: DataFrame,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def attach_dimension_ids(lines: DataFrame, lookups: Lookups) -> DataFrame:
     """Add reseller, end-customer, product and distributor ids; never multiplies rows."""
-    kw = {"max_broadcast_rows": max_broadcast_rows}
-    out = join_reseller(lines, dim_company, **kw)
-    out = join_end_customer(out, dim_company, **kw)
-    out = join_product(out, dim_product, **kw)
-    return join_distributor(out, dim_distributor, **kw)
+    code = F.col("endcustomer_code")
+    out = lookup(lines, F.col("cnpj_revenda"), lookups.company, "_cnpj_id", "_ck", prepared=True)
+    out = out.withColumnRenamed("_cnpj_id", "cnpj_id")
+    out = lookup(out, F.when(code != F.lit(""), code), lookups.company, "_cnpj_id", "_ck", prepared=True)
+    out = out.withColumnRenamed("_cnpj_id", "endcustomer_cnpj_id")
+    out = lookup(out, F.col("sku"), lookups.product, "_product_id", "_pk", prepared=True)
+    out = out.withColumnRenamed("_product_id", "product_id")
+    out = lookup(out, F.col("distributor_name"), lookups.distributor, "_distributor_id", "_dk", prepared=True)
+    return out.withColumnRenamed("_distributor_id", "distributor_id")
 
 
 def build_gold(
     silver: DataFrame,
-    dim_company: DataFrame,
-    dim_product: DataFrame,
-    dim_distributor: DataFrame,
+    dim_company: DataFrame | None = None,
+    dim_product: DataFrame | None = None,
+    dim_distributor: DataFrame | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    lookups: Lookups | None = None,
 ) -> DataFrame:
-    """One row per business key with the summed quantity and dimension ids."""
+    """One row per business key with the summed quantity and dimension ids.
+
+    Pass ``lookups`` (``prepare_lookups``) to reuse reduced dimensions across
+    several builds, as a replay of many loads does.
+    """
+    if lookups is None:
+        lookups = prepare_lookups(dim_company, dim_product, dim_distributor, max_broadcast_rows)
     latest = latest_per_business_key(agg_repeated_lines(silver))
-    with_ids = attach_dimension_ids(
-        latest, dim_company, dim_product, dim_distributor, max_broadcast_rows
-    )
-    return with_ids.select(*GOLD_COLUMNS)
+    return attach_dimension_ids(latest, lookups).select(*GOLD_COLUMNS)
 
 
 def tie_losses(aggregated: DataFrame) -> DataFrame:

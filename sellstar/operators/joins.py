@@ -13,10 +13,13 @@ partial aggregation in front of every step keeps such keys from piling up.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellstar.functions import ci
+from sellstar.sources.tables import materialize
 
 # Largest reduced dimension shipped whole to every executor. A reduced row is a
 # key and an id, well under 100 bytes, so this stays below about 200 MB.
@@ -37,8 +40,36 @@ def reduce_dimension(
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only when the side is counted to be at most ``max_rows``."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    """Hint a broadcast only when the side is counted to be at most ``max_rows``.
+
+    The side is materialized first, so counting it and joining it compute it
+    once.
+    """
+    kept = materialize(df)
+    return F.broadcast(kept) if kept.count() <= max_rows else kept
+
+
+@dataclass(frozen=True)
+class Lookups:
+    """The reduced dimensions of the fact's four lookups, each computed once."""
+
+    company: DataFrame
+    product: DataFrame
+    distributor: DataFrame
+
+
+def prepare_lookups(
+    dim_company: DataFrame,
+    dim_product: DataFrame,
+    dim_distributor: DataFrame,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> Lookups:
+    """Reduce, materialize and size-check the dimensions once for many joins."""
+    return Lookups(
+        broadcast_if_small(company_lookup(dim_company), max_broadcast_rows),
+        broadcast_if_small(product_lookup(dim_product), max_broadcast_rows),
+        broadcast_if_small(distributor_lookup(dim_distributor), max_broadcast_rows),
+    )
 
 
 def lookup(
@@ -48,15 +79,19 @@ def lookup(
     value_alias: str,
     key_alias: str = "_k",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    prepared: bool = False,
 ) -> DataFrame:
     """Left-join a reduced dimension on the collated fact key; adds ``value_alias``.
 
+    ``prepared`` marks a dimension already reduced and size-checked
+    (``prepare_lookups``).
+
     The collated key is projected as its own column first: a collation applied
     inside the join condition hides the equi-join from the planner.
     """
     probe = f"{key_alias}_probe"
     left = fact.withColumn(probe, ci(fact_key))
-    right = broadcast_if_small(reduced_dim, max_broadcast_rows)
+    right = reduced_dim if prepared else broadcast_if_small(reduced_dim, max_broadcast_rows)
     joined = left.join(right, left[probe] == right[key_alias], "left")
     return joined.drop(probe, key_alias)
 

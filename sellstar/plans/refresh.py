@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sellstar.operators import dimensions, merge, registry
 from sellstar.operators.cleanse import DEFAULT_EXCLUDED_DISTRIBUTOR, build_silver
 from sellstar.operators.facts import build_gold
+from sellstar.operators.joins import prepare_lookups
 from sellstar.schemas import (
     DIM_COMPANY,
     DIM_COMPANY_GROUP,
@@ -40,6 +41,7 @@ from sellstar.schemas import (
 )
 from sellstar.sources import landing
 from sellstar.sources.store import TableStore
+from sellstar.sources.tables import materialize
 
 STEPS = ("land", "silver", "products", "companies", "gold", "merge")
 
@@ -111,7 +113,7 @@ def run_step(
         silver, companies, groups = wh.silver(), wh.dim_company(), wh.dim_company_group()
         missing = dimensions.anti_missing_companies(silver, companies)
         enriched = registry.enrich_companies(registry.split_valid_tax_ids(missing), wh.responses())
-        batch = dimensions.accepted_batch(enriched)
+        batch = materialize(dimensions.accepted_batch(enriched))
         s.publish("dim_company_group", merge.upsert_company_group(groups, batch, params.as_of))
         s.publish(
             "dim_company",
@@ -166,10 +168,11 @@ def replay_load_dates(
     merge starts from stored rows instead of growing with every load.
     """
     loads = [r[0] for r in raw.select("load_ts").distinct().orderBy("load_ts").collect()]
+    lookups = prepare_lookups(dim_company, dim_product, dim_distributor)
     work.publish("fact_sellout", fact)
     for load in loads:
         silver = build_silver(raw.where(raw["load_ts"] == load), excluded)
-        gold = build_gold(silver, dim_company, dim_product, dim_distributor)
+        gold = build_gold(silver, lookups=lookups)
         current = work.read("fact_sellout", GOLD)
         work.publish("fact_sellout", merge.merge_fact_incremental(current, gold))
     return work.read("fact_sellout", GOLD)

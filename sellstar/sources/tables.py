@@ -49,3 +49,13 @@ def shared_work_dir(spark: SparkSession, label: str) -> str:
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
         )
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate results that several later steps read (a size
+    check, a join, an id assignment), so their inputs are not recomputed each
+    time. The checkpoint is reliable: a lost executor does not lose it.
+    """
+    return df.checkpoint(eager=True)
