@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from sellstar.functions import company_root as _root, expected_check_digits
 from sellstar.functions import digits_only, product_model as _model, stable_id as _stable_id
 from sellstar.jobs._inputs import Inputs
+from sellstar.schemas import RESPONSES
+from sellstar.sources.store import TableStore
+from sellstar.sources.tables import shared_work_dir
 from sellstar.operators import dimensions, merge, registry
 from sellstar.operators.registry_fetch import fetch_registry_batched as _fetch, recorded_fetch
 
@@ -160,9 +163,13 @@ def fetch_registry_batched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The recorded registry answers each id with its greatest landed body (NULL
     when it has none); a replay needs no rate budget, so it does not pause.
+    The responses are landed once as a table and read back from it, so later
+    use never repeats a lookup.
     """
     t = Inputs(spark, tables_dir)
     valid = _marked_missing(t).where("is_valid").select(F.col("cnpj").alias("request_cnpj"))
     recorded = t.responses.groupBy("request_cnpj").agg(F.max("body").alias("recorded_body"))
     ids = valid.join(recorded, "request_cnpj", "left")
-    return _fetch(ids, recorded_fetch(), pause_seconds=0.0)
+    fetched = _fetch(ids, recorded_fetch(), pause_seconds=0.0)
+    store = TableStore(spark, shared_work_dir(spark, "registry"))
+    return spark.read.schema(RESPONSES).parquet(store.append("registry_responses", fetched))

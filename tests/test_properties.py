@@ -265,3 +265,23 @@ def test_landed_pairs_are_read_through_a_pushed_filter(spark, inputs):
     df = landing.land_new_files(inputs.raw, inputs.raw, "2025-01-13")
     plan = _plan(df)
     assert "EqualTo(load_ts,2025-01-13)" in plan and "ReadSchema: struct<file_name:string,load_ts:string>" in plan
+
+
+def test_landing_reads_crlf_and_byte_order_mark(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    std = ";".join(REPORT_COLUMNS)
+    files = {
+        "crlf.csv": std + "\r\n1;2;3;4;5;6;7;8;9;10;11;12\r\n",
+        "bom.csv": "\ufeff" + std + "\n1;2;3;4;5;6;7;8;9;10;11;12\n",
+    }
+    for k, body in files.items():
+        p = os.path.join(root, "sellout", k)
+        os.makedirs(os.path.dirname(p), exist_ok=True)
+        with open(p, "w", encoding="utf-8", newline="") as fh:
+            fh.write(body)
+    rows = landing.ingest_landing_files(spark, root, "sellout/", "2025-01-13").collect()
+    assert len(rows) == 2
+    for r in rows:
+        assert r["tier2_partnercode"] == "1" and r["week"] == "12"
+    drift = {r["file_key"]: r["missing_columns"] for r in landing.header_drift_report(spark, root, "sellout/").collect()}
+    assert drift == {"sellout/crlf.csv": [], "sellout/bom.csv": []}
