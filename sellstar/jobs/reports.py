@@ -118,3 +118,15 @@ def approx_qty_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_skus(Inputs(spark, tables_dir).silver, TOP_SKUS)
+
+
+# Weeks after which a reported line counts as late.
+LATE_WEEKS = 8
+
+
+def late_line_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.late_line_share(Inputs(spark, tables_dir).silver, LATE_WEEKS)
+
+
+def repeated_line_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.repeated_line_rate(Inputs(spark, tables_dir).raw)

@@ -9,7 +9,7 @@ a single task before they are reduced, so a hot key cannot stall the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellstar.functions import ci
@@ -116,25 +116,36 @@ def build_gold(
     return attach_dimension_ids(latest, lookups).select(*GOLD_COLUMNS)
 
 
+def tie_break_key() -> Column:
+    """A struct that sorts ascending like the tie-break (NULLs last) of ``latest_order``."""
+    parts = []
+    for c in TIE_BREAK_COLUMNS + DETERMINISM_COLUMNS:
+        parts += [F.col(c).isNull().alias(f"{c}_null"), F.col(c).alias(c)]
+    return F.struct(*parts)
+
+
 def tie_losses(aggregated: DataFrame) -> DataFrame:
     """Keys where several aggregated lines tie on the newest load and file.
 
     ``n_tied`` counts the tied lines; ``dropped_qty`` sums the quantities of the
-    tied lines deduplication does not keep (NULL if none are non-NULL).
+    tied lines deduplication does not keep (NULL if none are non-NULL). Both
+    steps are aggregations with map-side partial aggregation: first per key,
+    load and file, then per key keeping the newest (load, file).
     """
-    w_all = Window.partitionBy("business_key")
-    w_rank = Window.partitionBy("business_key").orderBy(*latest_order())
-    top = F.struct(F.col("load_ts"), F.col("file_name"))
-    marked = (
-        aggregated.withColumn("_top", F.max(top).over(w_all))
-        .where(top == F.col("_top"))
-        .withColumn("_rn", F.row_number().over(w_rank))
+    per_file = aggregated.groupBy("business_key", "load_ts", "file_name").agg(
+        F.count("*").alias("n"),
+        F.sum("qty").alias("s"),
+        F.count("qty").alias("nq"),
+        F.min_by("qty", tie_break_key()).alias("kept_qty"),
+    )
+    newest = per_file.groupBy("business_key").agg(
+        F.max_by(F.struct("n", "s", "nq", "kept_qty"), F.struct("load_ts", "file_name")).alias("t")
     )
-    return (
-        marked.groupBy("business_key")
-        .agg(
-            F.count("*").alias("n_tied"),
-            F.sum(F.when(F.col("_rn") > 1, F.col("qty"))).cast("decimal(28,2)").alias("dropped_qty"),
-        )
-        .where(F.col("n_tied") >= 2)
+    dropped_non_null = F.col("t.nq") - F.when(F.col("t.kept_qty").isNotNull(), 1).otherwise(0)
+    return newest.where(F.col("t.n") >= 2).select(
+        "business_key",
+        F.col("t.n").alias("n_tied"),
+        F.when(dropped_non_null > 0, F.col("t.s") - F.coalesce(F.col("t.kept_qty"), F.lit(0)))
+        .cast("decimal(28,2)")
+        .alias("dropped_qty"),
     )

@@ -352,3 +352,28 @@ def secondary_activity_counts(activities: DataFrame) -> DataFrame:
     return activities.groupBy("code_cnae_sec").agg(
         F.count("*").alias("n_rows"), F.count_distinct("request_cnpj").alias("n_companies")
     )
+
+
+def late_line_share(silver: DataFrame, weeks: int = 8) -> DataFrame:
+    """Per load date: clean lines, dated lines, lines sold more than ``weeks`` weeks
+    before the load, and their share among dated lines (NULL when none is dated)."""
+    days = F.datediff(F.to_date("load_ts"), F.col("sales_date"))
+    late = F.floor(days / F.lit(7)) > F.lit(weeks)
+    out = silver.groupBy("load_ts").agg(
+        F.count("*").alias("n_lines"),
+        F.count("sales_date").alias("n_dated"),
+        F.count(F.when(late, 1)).alias("n_late"),
+    )
+    return out.withColumn(
+        "late_share",
+        F.when(F.col("n_dated") > 0, F.col("n_late") / F.col("n_dated")).cast("double"),
+    )
+
+
+def repeated_line_rate(raw: DataFrame) -> DataFrame:
+    """Per landed file and load: lines, distinct lines and exact repeats inside it."""
+    per_line = raw.groupBy(*raw.columns).agg(F.count("*").alias("_n"))
+    return per_line.groupBy("file_name", "load_ts").agg(
+        F.sum("_n").alias("n_rows"),
+        F.count("*").alias("n_distinct"),
+    ).withColumn("n_repeated", F.col("n_rows") - F.col("n_distinct"))
