@@ -6,9 +6,11 @@ or ids. Each lookup first reduces the dimension to one row per collated key
 
 Strategy: the reduced dimension is broadcast only after counting it against a
 row limit, so what is shipped to every executor has a proven size. Above the
-limit the join stays a shuffle join; Spark's adaptive execution splits a fact
-partition that a hot key (one large reseller chain, say) makes skewed, and the
-partial aggregation in front of every step keeps such keys from piling up.
+limit the join is a salted shuffle join: each fact row gets one of ``SALTS``
+salt values from a hash of the row, and each reduced-dimension row is repeated
+once per salt, so a hot key (one large reseller chain, say) is spread over
+``SALTS`` tasks instead of one. The repeated side is one row per key, far
+smaller than the fact it serves.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ from sellstar.sources.tables import materialize
 # key and an id, well under 100 bytes, so this stays below about 200 MB.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+# Salt values of a shuffle lookup: how many tasks one hot key is spread over.
+SALTS = 16
+
 
 def reduce_dimension(
     dim: DataFrame, key: str, value: str, key_alias: str = "_k", value_alias: str | None = None
@@ -49,6 +54,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(kept) if kept.count() <= max_rows else kept
 
 
+def is_broadcast(df: DataFrame) -> bool:
+    """True when ``broadcast_if_small`` chose to broadcast ``df``."""
+    return "ResolvedHint (strategy=broadcast)" in df._jdf.queryExecution().analyzed().toString()
+
+
 @dataclass(frozen=True)
 class Lookups:
     """The reduced dimensions of the fact's four lookups, each computed once."""
@@ -92,8 +102,24 @@ def lookup(
     probe = f"{key_alias}_probe"
     left = fact.withColumn(probe, ci(fact_key))
     right = reduced_dim if prepared else broadcast_if_small(reduced_dim, max_broadcast_rows)
-    joined = left.join(right, left[probe] == right[key_alias], "left")
-    return joined.drop(probe, key_alias)
+    if is_broadcast(right):
+        joined = left.join(right, left[probe] == right[key_alias], "left")
+        return joined.drop(probe, key_alias)
+    return _salted_left_join(left, probe, right, key_alias)
+
+
+def _salted_left_join(left: DataFrame, probe: str, right: DataFrame, key: str) -> DataFrame:
+    salt = "_salt"
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns if c != probe])
+    salted_left = left.withColumn(salt, F.pmod(row_hash, F.lit(SALTS)).cast("int"))
+    salted_right = right.withColumn(
+        f"{salt}_r", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    )
+    cond = (salted_left[probe] == salted_right[key]) & (
+        salted_left[salt] == salted_right[f"{salt}_r"]
+    )
+    joined = salted_left.join(salted_right, cond, "left")
+    return joined.drop(probe, key, salt, f"{salt}_r")
 
 
 def company_lookup(dim_company: DataFrame) -> DataFrame:

@@ -38,13 +38,18 @@ def test_gold_keys_are_unique(inputs):
     assert gold.count() == gold.select("business_key").distinct().count()
 
 
-def test_gold_does_not_depend_on_partitioning(spark, inputs):
+def test_gold_does_not_depend_on_partitioning_or_join_strategy(spark, inputs):
     shuffled = inputs.raw.repartition(13, F.rand(7))
     a = spark_rows(inputs.gold)
-    b = spark_rows(
-        facts.build_gold(cleanse.build_silver(shuffled), inputs.dim_company, inputs.dim_product,
-                         inputs.dim_distributor, max_broadcast_rows=0)
-    )
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        salted = facts.build_gold(cleanse.build_silver(shuffled), inputs.dim_company,
+                                  inputs.dim_product, inputs.dim_distributor, max_broadcast_rows=0)
+        assert "SortMergeJoin" in _plan(salted)
+        b = spark_rows(salted)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert a == b
 
 
