@@ -24,6 +24,7 @@ import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sellstar.operators import dimensions, merge, registry
 from sellstar.operators.cleanse import DEFAULT_EXCLUDED_DISTRIBUTOR, build_silver
@@ -164,14 +165,19 @@ def replay_load_dates(
 ) -> DataFrame:
     """Rebuild the fact by merging each load date's lines, in ascending order.
 
+    The raw lines are first written to ``work`` partitioned by load date, so
+    each load reads only its own partition instead of rescanning every line.
     Each intermediate fact is published to ``work`` so the plan of the next
     merge starts from stored rows instead of growing with every load.
     """
+    by_load = f"{work.root}/raw_by_load"
+    raw.write.partitionBy("load_ts").parquet(by_load)
     loads = [r[0] for r in raw.select("load_ts").distinct().orderBy("load_ts").collect()]
     lookups = prepare_lookups(dim_company, dim_product, dim_distributor)
     work.publish("fact_sellout", fact)
+    partitioned = spark.read.schema(RAW).option("basePath", by_load).parquet(by_load)
     for load in loads:
-        silver = build_silver(raw.where(raw["load_ts"] == load), excluded)
+        silver = build_silver(partitioned.where(F.col("load_ts") == F.lit(load)), excluded)
         gold = build_gold(silver, lookups=lookups)
         current = work.read("fact_sellout", GOLD)
         work.publish("fact_sellout", merge.merge_fact_incremental(current, gold))
