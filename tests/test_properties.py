@@ -290,3 +290,11 @@ def test_landing_reads_crlf_and_byte_order_mark(spark):
         assert r["tier2_partnercode"] == "1" and r["week"] == "12"
     drift = {r["file_key"]: r["missing_columns"] for r in landing.header_drift_report(spark, root, "sellout/").collect()}
     assert drift == {"sellout/crlf.csv": [], "sellout/bom.csv": []}
+
+
+def test_no_fact_step_collapses_to_one_partition(inputs):
+    from sellstar.operators import reports
+
+    for df in (inputs.gold, facts.tie_losses(facts.agg_repeated_lines(inputs.silver)),
+               reports.top_resellers_per_distributor(inputs.gold)):
+        assert "SinglePartition" not in _plan(df)
