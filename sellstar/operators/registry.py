@@ -204,3 +204,21 @@ __all__ = [
     "split_registry_status",
     "split_valid_tax_ids",
 ]
+
+
+def enrichment_tables(marked_ids: DataFrame, responses: DataFrame) -> dict[str, DataFrame]:
+    """The four results of an enrichment of missing ids.
+
+    ``companies``: the flattened accepted documents of the valid ids;
+    ``activities``: their secondary activities; ``rejected``: valid ids whose
+    registry answer was a rejection; ``invalid``: ids that failed validation.
+    """
+    valid = marked_ids.where(F.col("is_valid")).select(F.col("cnpj").alias("request_cnpj"))
+    answered = responses.join(valid, "request_cnpj", "left_semi")
+    outcomes = enrich_companies(marked_ids, responses)
+    return {
+        "companies": flatten_company_json(answered),
+        "activities": explode_secondary_activities(answered),
+        "rejected": outcomes.where(F.col("outcome") == "rejected").select("request_cnpj", "cnpj"),
+        "invalid": marked_ids.where(~F.col("is_valid")).select("cnpj"),
+    }

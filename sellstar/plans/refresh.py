@@ -4,9 +4,12 @@ A run has six steps, each reading the published state of the tables it needs
 and publishing its result as a new table version (``sources.store``):
 
 1. ``land``       append new report lines to ``sellout_raw`` (once per file and load)
-2. ``silver``     rebuild the clean lines in full
+2. ``silver``     rebuild the clean lines in full, with the quarantine of
+                  lines whose date or quantity did not parse beside them
 3. ``products``   register missing products
-4. ``companies``  upsert enriched company groups, then companies
+4. ``companies``  enrich the missing tax ids (accepted companies, their
+                  activities, rejected and invalid ids are kept as tables),
+                  then upsert the company groups and the companies
 5. ``gold``       build the keyed fact with the updated dimensions
 6. ``merge``      merge it into ``fact_sellout``
 
@@ -30,6 +33,7 @@ from sellstar.operators import dimensions, merge, registry
 from sellstar.operators.cleanse import DEFAULT_EXCLUDED_DISTRIBUTOR, build_silver
 from sellstar.operators.facts import build_gold
 from sellstar.operators.joins import prepare_lookups
+from sellstar.operators.reports import quarantine_unparsed_values
 from sellstar.schemas import (
     DIM_COMPANY,
     DIM_COMPANY_GROUP,
@@ -108,12 +112,16 @@ def run_step(
         s.append("sellout_raw", new)
     elif step == "silver":
         s.publish("silver", build_silver(wh.raw(), params.excluded))
+        s.publish("silver_quarantine", quarantine_unparsed_values(wh.raw(), params.excluded))
     elif step == "products":
         s.publish("dim_product", dimensions.backfill_products(wh.silver(), wh.dim_product()))
     elif step == "companies":
         silver, companies, groups = wh.silver(), wh.dim_company(), wh.dim_company_group()
         missing = dimensions.anti_missing_companies(silver, companies)
-        enriched = registry.enrich_companies(registry.split_valid_tax_ids(missing), wh.responses())
+        marked = materialize(registry.split_valid_tax_ids(missing))
+        for name, table in registry.enrichment_tables(marked, wh.responses()).items():
+            s.publish(f"enrichment_{name}", table)
+        enriched = registry.enrich_companies(marked, wh.responses())
         batch = materialize(dimensions.accepted_batch(enriched))
         s.publish("dim_company_group", merge.upsert_company_group(groups, batch, params.as_of))
         s.publish(

@@ -286,3 +286,16 @@ def test_lookup_never_multiplies_rows(spark):
     out = joins.join_distributor(lines, dim).collect()
     assert len(out) == 3
     assert sorted((r["distributor_id"] for r in out), key=lambda x: (x is None, x)) == [3, 3, None]
+
+
+def test_enrichment_tables(spark):
+    # Made-up ids: valid A and A2, an invalid masked id, and B without a response.
+    marked = registry.split_valid_tax_ids(
+        spark.createDataFrame([(A_D,), (A2_D,), (A,), (B_D,)], "cnpj string")
+    )
+    responses = spark.createDataFrame([(A_D, OK_FULL), (A2_D, REJECTED)], "request_cnpj string, body string")
+    out = registry.enrichment_tables(marked, responses)
+    assert [r["request_cnpj"] for r in out["companies"].collect()] == [A_D]
+    assert out["activities"].count() == 2
+    assert [r["request_cnpj"] for r in out["rejected"].collect()] == [A2_D]
+    assert [r["cnpj"] for r in out["invalid"].collect()] == [A]
