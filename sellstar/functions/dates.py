@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 SERIAL_EPOCH = _dt.date(1899, 12, 30)
 MAX_SERIAL = 2958465
 
-SERIAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
-ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DAY_FIRST_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+SERIAL_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
+ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DAY_FIRST_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:

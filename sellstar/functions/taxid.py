@@ -49,7 +49,7 @@ def is_valid_tax_id(c: Column | str) -> Column:
     Fourteen zeros pass, since the arithmetic accepts them.
     """
     s = _col(c)
-    shaped = s.isNotNull() & s.rlike(r"^[0-9]{14}$")
+    shaped = s.isNotNull() & s.rlike(r"^[0-9]{14}\z")
     return F.when(
         shaped, F.substring(s, 13, 2) == expected_check_digits(s)
     ).otherwise(F.lit(False))

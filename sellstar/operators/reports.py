@@ -90,7 +90,7 @@ def invalid_tax_id_report(silver: DataFrame) -> DataFrame:
     n = F.length("cnpj")
     reason = (
         F.when(F.col("cnpj") == F.lit(""), F.lit("empty"))
-        .when(F.col("cnpj").rlike(r"^[0-9]{11}$"), F.lit("person"))
+        .when(F.col("cnpj").rlike(r"^[0-9]{11}\z"), F.lit("person"))
         .when(n != F.lit(14), F.lit("length"))
         .otherwise(F.lit("check_digits"))
     )

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: adaptive execution re-plans joins and splits
-# skewed shuffle partitions at run time; the session time zone is pinned so
-# timestamps without zone render the same everywhere.
+# Settings every job relies on: adaptive execution re-plans joins, merges small
+# shuffle partitions and splits skewed ones at run time; checkpoint files of
+# small intermediate results are removed once nothing refers to them; the
+# session time zone is pinned so timestamps without zone render the same
+# everywhere.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

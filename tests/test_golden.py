@@ -299,3 +299,9 @@ def test_enrichment_tables(spark):
     assert out["activities"].count() == 2
     assert [r["request_cnpj"] for r in out["rejected"].collect()] == [A2_D]
     assert [r["cnpj"] for r in out["invalid"].collect()] == [A]
+
+
+def test_whole_text_patterns_do_not_accept_a_trailing_line_break(spark):
+    assert _one(spark, "45292\n", parse_mixed_dates("v")) is None
+    assert _one(spark, "2024-01-01\n", parse_mixed_dates("v")) is None
+    assert _one(spark, A_D + "\n", is_valid_tax_id("v")) is False
