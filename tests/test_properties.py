@@ -139,6 +139,7 @@ def test_top_skus_within_count_bound(spark, inputs):
 
 
 def test_batched_fetch_answers_every_id(spark):
+    # Made-up ids and bodies; odd ids answer, even ones fail.
     ids = spark.createDataFrame([(f"{i:014d}",) for i in range(250)], "request_cnpj string")
 
     def fetch(batch: pd.DataFrame) -> list:
@@ -217,6 +218,7 @@ def test_landing_matches_brute_force(spark, data):
 def test_landing_folder_cases(spark):
     root = tempfile.mkdtemp(prefix="landing-")
     std = ";".join(REPORT_COLUMNS)
+    # Made-up report files; the tax id is invented.
     files = {
         "w01.csv": std + "\n01234567000195;;Alfa;alfa;Sell Out;45292;1;P1;5;;MOBILE;W01\n",
         "sub/w02.csv": "qty;tier2_partnercode;PN;observacao\n7;123;P2;extra\n",
