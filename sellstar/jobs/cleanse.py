@@ -72,3 +72,18 @@ def business_key_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver = Inputs(spark, tables_dir).silver
     cols = ["sales_date", "nf_number", "distributor_name", "sku", "qty"]
     return silver.select(*cols, "business_key").dropDuplicates(cols)
+
+
+def date_from_serial_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct spreadsheet-serial sales date (digits, optional fraction) with its date."""
+    from sellstar.functions.dates import SERIAL_PATTERN, date_from_serial
+
+    raw = Inputs(spark, tables_dir).raw
+    serials = raw.select("salesdate").where(F.col("salesdate").rlike(SERIAL_PATTERN)).distinct()
+    return serials.withColumn("sales_date", date_from_serial("salesdate"))
+
+
+def silver_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean lines published as the temp view ``silver`` and read through it."""
+    Inputs(spark, tables_dir).silver.createOrReplaceTempView("silver")
+    return spark.table("silver")

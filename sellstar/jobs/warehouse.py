@@ -15,3 +15,12 @@ def replay_load_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Inputs(spark, tables_dir)
     work = TableStore(spark, shared_work_dir(spark, "replay"))
     return _replay(spark, t.raw, t.fact, t.dim_company, t.dim_product, t.dim_distributor, work)
+
+
+def silver_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the silver table in full as a new version of a store table, read back."""
+    from sellstar.schemas import SILVER
+
+    store = TableStore(spark, shared_work_dir(spark, "silver"))
+    store.publish("silver", Inputs(spark, tables_dir).silver)
+    return store.read("silver", SILVER)
