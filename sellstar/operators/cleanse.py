@@ -19,6 +19,7 @@ from sellstar.functions import (
     parse_mixed_dates,
     parse_quantity,
 )
+from sellstar.functions.keys import BUSINESS_KEY_COLUMNS, key_columns
 from sellstar.schemas import SILVER
 
 # The in-house store whose lines are not distributor sell-out.
@@ -159,14 +160,19 @@ def build_silver(
     raw: DataFrame,
     excluded: str = DEFAULT_EXCLUDED_DISTRIBUTOR,
     allowed_types: Sequence[str] = IN_SCOPE_TYPES,
+    key_parts: Sequence[str] = BUSINESS_KEY_COLUMNS,
 ) -> DataFrame:
-    """Clean, type, filter and key landed lines; one row per kept raw row."""
+    """Clean, type, filter and key landed lines; one row per kept raw row.
+
+    ``key_parts`` are the typed columns hashed, in order, into the business key.
+    """
     typed = silver_columns(raw)
     kept = typed.where(
         distributor_kept(F.col("distributor_name"), excluded)
         & type_in_scope(F.col("type"), allowed_types)
     )
-    keyed = kept.withColumn("business_key", business_key())
+    key = business_key() if tuple(key_parts) == BUSINESS_KEY_COLUMNS else key_columns(key_parts)
+    keyed = kept.withColumn("business_key", key)
     return keyed.select([f.name for f in SILVER.fields])
 
 

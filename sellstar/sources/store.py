@@ -83,10 +83,6 @@ class TableStore:
                 start = i
         return [v.path for v in vs[start:]]
 
-    def latest_number(self, table: str) -> int:
-        vs = self.versions(table)
-        return vs[-1].number if vs else 0
-
     # -- reading -----------------------------------------------------------
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         paths = self.current_paths(table)

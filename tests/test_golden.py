@@ -305,3 +305,12 @@ def test_whole_text_patterns_do_not_accept_a_trailing_line_break(spark):
     assert _one(spark, "45292\n", parse_mixed_dates("v")) is None
     assert _one(spark, "2024-01-01\n", parse_mixed_dates("v")) is None
     assert _one(spark, A_D + "\n", is_valid_tax_id("v")) is False
+
+
+def test_business_key_parts_are_a_parameter(raw):
+    default = cleanse.build_silver(raw, EXCLUDED)
+    same = cleanse.build_silver(raw, EXCLUDED, key_parts=["sales_date", "nf_number", "distributor_name", "sku", "qty"])
+    fewer = cleanse.build_silver(raw, EXCLUDED, key_parts=["nf_number", "sku"])
+    assert sorted(r[0] for r in default.select("business_key").collect()) == sorted(
+        r[0] for r in same.select("business_key").collect())
+    assert fewer.select("business_key").distinct().count() == 5
