@@ -19,7 +19,7 @@ from sellstar.jobs import reports as report_jobs
 from sellstar.jobs._inputs import Inputs
 from sellstar.operators import cleanse, dimensions, facts, merge, registry
 from sellstar.operators.registry_fetch import fetch_registry_batched
-from sellstar.schemas import REPORT_COLUMNS
+from sellstar.schemas import RAW, REPORT_COLUMNS
 from sellstar.sources import landing
 from sellstar.sources.store import TableStore
 from sellstar.sources.tables import read_table
@@ -300,3 +300,15 @@ def test_no_fact_step_collapses_to_one_partition(inputs):
     for df in (inputs.gold, facts.tie_losses(facts.agg_repeated_lines(inputs.silver)),
                reports.top_resellers_per_distributor(inputs.gold)):
         assert "SinglePartition" not in _plan(df)
+
+
+def test_landing_without_files_gives_no_rows(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    os.makedirs(os.path.join(root, "sellout"))
+    with open(os.path.join(root, "sellout", "notes.txt"), "w") as fh:
+        fh.write("not a report\n")
+    for prefix in ("sellout/", "nothing-here/"):
+        lines = landing.ingest_landing_files(spark, root, prefix, "2025-01-13")
+        assert lines.count() == 0 and lines.columns == [f.name for f in RAW.fields]
+        assert landing.scan_csv_prefix(spark, root, prefix).count() == 0
+        assert landing.header_drift_report(spark, root, prefix).count() == 0
