@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sellstar.functions import company_root, ntz_literal
 from sellstar.operators.joins import broadcast_if_small
+from sellstar.sources.tables import materialize
 from sellstar.schemas import DIM_COMPANY, DIM_COMPANY_GROUP, GOLD_COLUMNS
 
 # Partitions the new keys are range-split into before numbering them.
@@ -50,8 +51,9 @@ def assign_sequential_ids(
     )
     # monotonically_increasing_id holds the partition in its upper 31 bits and
     # the row position inside the partition in its lower 33 bits.
-    split = split.withColumn(
-        "_pos", F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
+    # Sizes and positions must come from the same split, so it is computed once.
+    split = materialize(
+        split.withColumn("_pos", F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33))
     )
     sizes = split.groupBy("_part").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
