@@ -312,3 +312,31 @@ def test_landing_without_files_gives_no_rows(spark):
         assert lines.count() == 0 and lines.columns == [f.name for f in RAW.fields]
         assert landing.scan_csv_prefix(spark, root, prefix).count() == 0
         assert landing.header_drift_report(spark, root, prefix).count() == 0
+
+
+def test_salted_lookup_spreads_a_hot_key_over_tasks(spark):
+    from sellstar.operators import joins
+    from sellstar.schemas import DIM_DISTRIBUTOR
+
+    # Made-up lines: one distributor name holds 90% of them.
+    lines = spark.createDataFrame(
+        [("HOT", i) for i in range(900)] + [(f"D{i % 10}", i) for i in range(100)],
+        "distributor_name string, n int",
+    )
+    dim = spark.createDataFrame([(1, "hot"), (2, "d1")], DIM_DISTRIBUTOR)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = joins.join_distributor(lines, dim, max_broadcast_rows=0)
+        assert "SortMergeJoin" in _plan(out)
+        hot = out.where("distributor_name = 'HOT'").select(F.spark_partition_id().alias("p"))
+        tasks = hot.groupBy("p").count().collect()
+        rows = out.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    assert len(rows) == 1000
+    assert {r["distributor_id"] for r in rows if r["distributor_name"] == "HOT"} == {1}
+    assert len(tasks) >= 4 and max(t["count"] for t in tasks) < 900 * 0.5
