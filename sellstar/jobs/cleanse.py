@@ -22,22 +22,27 @@ def project_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cast_silver_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed line with bounded text, typed quantity and load time (no filter)."""
     return cleanse.cast_silver_types(Inputs(spark, tables_dir).raw)
 
 
 def derive_distributor_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct (display name, code-name) pair with the distributor name it yields."""
     return cleanse.derive_distributor_name(Inputs(spark, tables_dir).raw)
 
 
 def derive_reseller_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct (tier-2 code, end-customer code) pair with the reseller tax id it yields."""
     return cleanse.derive_reseller_id(Inputs(spark, tables_dir).raw)
 
 
 def filter_excluded_distributor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines of real distributors: the in-house store and unnamed ones dropped."""
     return cleanse.filter_excluded_distributor(Inputs(spark, tables_dir).raw)
 
 
 def filter_product_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines whose product category is one of the six in scope."""
     return cleanse.filter_product_types(Inputs(spark, tables_dir).raw)
 
 
@@ -64,6 +69,7 @@ def remove_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean, typed, keyed, in-scope lines: one row per kept landed line."""
     return Inputs(spark, tables_dir).silver
 
 

@@ -21,19 +21,23 @@ DEFAULT_AS_OF = dt.datetime(2025, 1, 13, 0, 0, 0)
 
 
 def union_distinct_tax_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct tax id of the clean lines, in either role."""
     return dimensions.union_distinct_tax_ids(Inputs(spark, tables_dir).silver)
 
 
 def distinct_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKU classes of the clean lines (case, accent and trailing-blank variants as one)."""
     return dimensions.distinct_skus(Inputs(spark, tables_dir).silver)
 
 
 def anti_missing_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tax ids of the clean lines that the company dimension lacks."""
     t = Inputs(spark, tables_dir)
     return dimensions.anti_missing_companies(t.silver, t.dim_company)
 
 
 def anti_missing_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKU classes of the clean lines that the product dimension lacks."""
     t = Inputs(spark, tables_dir)
     return dimensions.anti_missing_products(t.silver, t.dim_product)
 
@@ -43,10 +47,12 @@ def _marked_missing(t: Inputs) -> DataFrame:
 
 
 def split_valid_tax_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The missing tax ids, each marked valid or invalid before any lookup."""
     return _marked_missing(Inputs(spark, tables_dir))
 
 
 def count_tax_id_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many missing tax ids are valid and how many are not."""
     return registry.count_tax_id_validity(_marked_missing(Inputs(spark, tables_dir)))
 
 
@@ -65,18 +71,21 @@ def tax_id_check_digits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def company_root(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct tier-2 partner code with its company-group root."""
     raw = Inputs(spark, tables_dir).raw
     codes = raw.select("tier2_partnercode").where(F.col("tier2_partnercode").isNotNull()).distinct()
     return codes.withColumn("root", _root("tier2_partnercode"))
 
 
 def stable_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct SKU text with its deterministic product id."""
     raw = Inputs(spark, tables_dir).raw
     skus = raw.select(F.col("PN").alias("sku")).where(F.col("sku").isNotNull()).distinct()
     return skus.withColumn("product_id", _stable_id("sku", dimensions.PRODUCT_ID_PREFIX))
 
 
 def product_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct silver SKU with its model code."""
     silver = Inputs(spark, tables_dir).silver
     skus = silver.select("sku").where(F.col("sku").isNotNull()).distinct()
     return skus.withColumn("model", _model("sku"))
@@ -90,6 +99,7 @@ def upsert_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product dimension after registering every missing SKU."""
     t = Inputs(spark, tables_dir)
     return dimensions.backfill_products(t.silver, t.dim_product)
 
@@ -114,17 +124,20 @@ def upsert_company(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assign_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company and group ids for the valid missing tax ids."""
     t = Inputs(spark, tables_dir)
     valid = _marked_missing(t).where("is_valid")
     return merge.assign_surrogate_keys(valid, t.dim_company, t.dim_company_group)
 
 
 def enrich_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each missing tax id with its outcome and, when accepted, its registry names."""
     t = Inputs(spark, tables_dir)
     return registry.enrich_companies(_marked_missing(t), t.responses)
 
 
 def backfill_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The company dimension after upserting the accepted missing companies and groups."""
     t = Inputs(spark, tables_dir)
     _, companies = dimensions.backfill_companies(
         t.silver, t.dim_company, t.dim_company_group, t.responses, DEFAULT_AS_OF
@@ -133,27 +146,33 @@ def backfill_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_registry_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed registry response of each valid missing tax id."""
     t = Inputs(spark, tables_dir)
     return registry.join_registry_responses(_marked_missing(t).where("is_valid"), t.responses)
 
 
 def split_registry_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed registry response classed ok, rejected or failed."""
     return registry.split_registry_status(Inputs(spark, tables_dir).responses)
 
 
 def flatten_company_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accepted registry documents as twenty-field company rows."""
     return registry.flatten_company_json(Inputs(spark, tables_dir).responses)
 
 
 def primary_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Primary activity code and text of each accepted registry document."""
     return registry.primary_activity(Inputs(spark, tables_dir).responses)
 
 
 def explode_secondary_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per secondary activity of every parsed registry document."""
     return registry.explode_secondary_activities(Inputs(spark, tables_dir).responses)
 
 
 def merge_fact_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored fact after merging a full rebuild into it by business key."""
     t = Inputs(spark, tables_dir)
     return merge.merge_fact_incremental(t.fact, t.gold)
 

@@ -10,16 +10,19 @@ from sellstar.operators import facts, joins
 
 
 def agg_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver lines summed when they repeat within one file and load."""
     return facts.agg_repeated_lines(Inputs(spark, tables_dir).silver)
 
 
 def latest_per_business_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One summed line per business key: newest load, latest file, fixed tie-break."""
     return facts.latest_per_business_key(
         facts.agg_repeated_lines(Inputs(spark, tables_dir).silver)
     )
 
 
 def build_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed sell-out fact: one row per business key with its dimension ids."""
     return Inputs(spark, tables_dir).gold
 
 
@@ -56,6 +59,7 @@ def join_distributor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tie_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business keys whose deduplication had to drop tied lines, with the dropped quantity."""
     return facts.tie_losses(facts.agg_repeated_lines(Inputs(spark, tables_dir).silver))
 
 
