@@ -340,3 +340,22 @@ def test_salted_lookup_spreads_a_hot_key_over_tasks(spark):
     assert len(rows) == 1000
     assert {r["distributor_id"] for r in rows if r["distributor_name"] == "HOT"} == {1}
     assert len(tasks) >= 4 and max(t["count"] for t in tasks) < 900 * 0.5
+
+
+def test_replayed_micro_batch_changes_nothing(spark, inputs):
+    from sellstar.schemas import GOLD
+    from sellstar.streaming.jobs import batch_token, merge_batch_into_fact
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.publish("fact_sellout", inputs.fact)
+    silver = inputs.silver
+    first = silver.where(F.pmod(F.xxhash64("business_key", "file_name"), F.lit(2)) == 0)
+    second = silver.where(F.pmod(F.xxhash64("business_key", "file_name"), F.lit(2)) == 1)
+    dims = (inputs.dim_company, inputs.dim_product, inputs.dim_distributor)
+    merge_batch_into_fact(spark, store, first, batch_token("t", 0), *dims)
+    merge_batch_into_fact(spark, store, second, batch_token("t", 1), *dims)
+    after_two = spark_rows(store.read("fact_sellout", GOLD))
+    merge_batch_into_fact(spark, store, second, batch_token("t", 1), *dims)
+    assert spark_rows(store.read("fact_sellout", GOLD)) == after_two
+    assert store.read("silver_seen").count() == silver.count()
+    assert after_two == spark_rows(merge.merge_fact_incremental(inputs.fact, inputs.gold))
