@@ -117,7 +117,7 @@ def cast_silver_types(raw: DataFrame) -> DataFrame:
     """Bound text lengths and type quantity and load date, for every landed line."""
     return raw.select(
         cut("file_name", FILE_NAME_LEN).alias("file_name"),
-        F.to_timestamp_ntz(F.col("load_ts"), F.lit("yyyy-MM-dd")).alias("load_ts"),
+        F.try_to_date(F.col("load_ts"), "yyyy-MM-dd").cast("timestamp_ntz").alias("load_ts"),
         cut(digits_only("tier2_partnercode"), TEXT_LEN).alias("tier2_partnercode"),
         cut(digits_only("endcustomer_code"), TEXT_LEN).alias("endcustomer_code"),
         cut("salestype", TEXT_LEN).alias("sales_type"),
@@ -139,7 +139,7 @@ def silver_columns(raw: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
     endc = digits_only("endcustomer_code")
     return raw.select(
         cut("file_name", FILE_NAME_LEN).alias("file_name"),
-        F.to_timestamp_ntz(F.col("load_ts"), F.lit("yyyy-MM-dd")).alias("load_ts"),
+        F.try_to_date(F.col("load_ts"), "yyyy-MM-dd").cast("timestamp_ntz").alias("load_ts"),
         cut(tier2, TEXT_LEN).alias("tier2_partnercode"),
         cut(endc, TEXT_LEN).alias("endcustomer_code"),
         distributor_name("tier1_partnername", "distributor").alias("distributor_name"),

@@ -235,7 +235,7 @@ def raw_to_gold_reconciliation(raw: DataFrame, silver: DataFrame, gold: DataFram
     key_cols = ["file_name", "load_ts"]
     raw_counts = raw.groupBy(
         cut("file_name", cleanse.FILE_NAME_LEN).alias("file_name"),
-        F.to_timestamp_ntz(F.col("load_ts"), F.lit("yyyy-MM-dd")).alias("load_ts"),
+        F.try_to_date(F.col("load_ts"), "yyyy-MM-dd").cast("timestamp_ntz").alias("load_ts"),
     ).agg(F.count("*").alias("raw_rows"))
     silver_counts = silver.groupBy(*key_cols).agg(
         F.count("*").alias("silver_rows"), _sum_qty().alias("silver_qty")

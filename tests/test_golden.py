@@ -314,3 +314,11 @@ def test_business_key_parts_are_a_parameter(raw):
     assert sorted(r[0] for r in default.select("business_key").collect()) == sorted(
         r[0] for r in same.select("business_key").collect())
     assert fewer.select("business_key").distinct().count() == 5
+
+
+def test_a_malformed_load_date_does_not_stop_the_build(spark):
+    # Made-up line landed twice, once with a malformed load date.
+    row = (A, None, "Alfa", None, "Sell Out", "45292", "1", "P1", "1", None, "MON", "W1", "f.csv")
+    raw = spark.createDataFrame([row + ("2024-01-08",), row + ("junk",)], RAW)
+    got = sorted((r["load_ts"] is None) for r in cleanse.build_silver(raw).collect())
+    assert got == [False, True]
