@@ -359,3 +359,13 @@ def test_replayed_micro_batch_changes_nothing(spark, inputs):
     assert spark_rows(store.read("fact_sellout", GOLD)) == after_two
     assert store.read("silver_seen").count() == silver.count()
     assert after_two == spark_rows(merge.merge_fact_incremental(inputs.fact, inputs.gold))
+
+
+def test_command_line_runs_a_job(spark):
+    from sellstar.__main__ import main, resolve
+
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "result")
+    assert main(["reports.resent_files", sf_dir(TABLES), out]) == 0
+    assert spark.read.parquet(out).count() == report_jobs.resent_files(spark, sf_dir(TABLES)).count()
+    with pytest.raises(SystemExit):
+        resolve("nothing.here")
