@@ -369,3 +369,25 @@ def test_command_line_runs_a_job(spark):
     assert spark.read.parquet(out).count() == report_jobs.resent_files(spark, sf_dir(TABLES)).count()
     with pytest.raises(SystemExit):
         resolve("nothing.here")
+
+
+def test_jdbc_append_and_range_read_round_trip(spark):
+    from sellstar.sources import jdbc
+
+    # Made-up rows; the database is Derby embedded in this process (no server).
+    db = os.path.join(tempfile.mkdtemp(prefix="derby-"), "db")
+    url = f"jdbc:derby:{db};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    rows = spark.createDataFrame(
+        [(i, f"name {i}") for i in range(1, 41)] + [(None, "no id"), (1000, "far")],
+        "cnpj_id bigint, name string",
+    )
+    jdbc.append_table(rows, url, "T", props)
+    jdbc.append_table(rows.where("cnpj_id <= 3"), url, "T", props)
+    back = jdbc.read_table_in_ranges(spark, url, "T", "cnpj_id", 6, props)
+    assert back.rdd.getNumPartitions() == 6
+    got = Counter(tuple(r) for r in back.collect())
+    expected = Counter(tuple(r) for r in rows.collect()) + Counter(
+        tuple(r) for r in rows.where("cnpj_id <= 3").collect()
+    )
+    assert got == expected
