@@ -391,3 +391,16 @@ def test_jdbc_append_and_range_read_round_trip(spark):
         tuple(r) for r in rows.where("cnpj_id <= 3").collect()
     )
     assert got == expected
+
+
+def test_landing_reads_quoted_line_breaks_when_asked(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    std = ";".join(REPORT_COLUMNS)
+    # Made-up file whose campaign name holds a line break inside quotes.
+    body = std + '\n1;2;3;4;5;6;7;8;9;"two\nlines";11;12\n'
+    os.makedirs(os.path.join(root, "sellout"))
+    with open(os.path.join(root, "sellout", "m.csv"), "w", newline="") as fh:
+        fh.write(body)
+    files = landing.list_landing_files(spark, root, "sellout/")
+    rows = landing.read_report_files(spark, files, root, "2025-01-13", multiline=True).collect()
+    assert len(rows) == 1 and rows[0]["projeto"] == "two\nlines" and rows[0]["week"] == "12"
