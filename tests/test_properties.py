@@ -404,3 +404,17 @@ def test_landing_reads_quoted_line_breaks_when_asked(spark):
     files = landing.list_landing_files(spark, root, "sellout/")
     rows = landing.read_report_files(spark, files, root, "2025-01-13", multiline=True).collect()
     assert len(rows) == 1 and rows[0]["projeto"] == "two\nlines" and rows[0]["week"] == "12"
+
+
+def test_url_fetcher_answers_and_fails_per_id(spark):
+    from sellstar.operators.registry_fetch import fetch_registry_batched, http_fetch
+
+    folder = tempfile.mkdtemp(prefix="registry-")
+    # Made-up registry answers served from files, so no network is involved.
+    with open(os.path.join(folder, "11222333000181.json"), "w") as fh:
+        fh.write('{"status": "OK"}')
+    ids = spark.createDataFrame([("11222333000181",), ("11444777000161",)], "request_cnpj string")
+    fetch = http_fetch(f"file://{folder}/{{cnpj}}.json", timeout=5, attempts=1)
+    out = {r["request_cnpj"]: r["body"] for r in
+           fetch_registry_batched(ids, fetch, partitions=2, pause_seconds=0.0).collect()}
+    assert out == {"11222333000181": '{"status": "OK"}', "11444777000161": None}
