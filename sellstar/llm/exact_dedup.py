@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 
 from sellstar.llm.shared import checkpointed, file_based, stored, with_row_key, work_folder
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk; each task closes its store when it has committed, so a run holds no more than its
+# running tasks need.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -31,8 +35,9 @@ def update_state(spark: SparkSession, inbox: str, state: str, groups: str) -> No
     keeps the stream's progress and the keyed state; a stopped run goes on where
     it ended. A repeated batch overwrites its own folder under ``groups``.
     """
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         arrivals = spark.readStream.schema("digest string, doc_id long, _file long, _row long").parquet(inbox)
         kept = F.max(F.struct("doc_id", "_file", "_row")).alias("keeper")
@@ -46,10 +51,11 @@ def update_state(spark: SparkSession, inbox: str, state: str, groups: str) -> No
         )
         stream.awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(PROVIDER)
-        else:
-            spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def latest_groups(spark: SparkSession, groups: str) -> DataFrame:
