@@ -87,7 +87,7 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     groups = spark.read.parquet(f"{work}/latest")
 
     # Full texts of all hits against the text at the stored place.
-    hits = texts.join(groups.where("group_size > 1"), "digest")
+    hits = stored(texts.join(groups.where("group_size > 1"), "digest"), "hits")
     is_keeper = (F.col("keeper._file") == F.col("_file")) & (F.col("keeper._row") == F.col("_row"))
     originals = hits.where(is_keeper).select("digest", F.col("text").alias("_kept_text"))
     clashes = hits.join(originals, "digest").where(F.col("text") != F.col("_kept_text")).select("digest").distinct()
