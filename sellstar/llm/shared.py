@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,3 +85,23 @@ def rank_in_groups(df: DataFrame, keys: list[str], order: list[str], seed: int,
         .withColumn("_rank", F.col("_rank") + F.col("_before"))
         .drop("_slot", "_before")
     )
+
+
+def summed(df: DataFrame, size: int, add: Callable[[np.ndarray, pa.RecordBatch], None]) -> np.ndarray:
+    """An array of ``size`` sums over all rows of ``df``.
+
+    ``add`` adds one batch to a task's array. Tasks send their sums to Spark,
+    which adds them up by place, so only ``size`` numbers reach the driver.
+    """
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros(size)
+        for batch in batches:
+            add(own, batch)
+        at = own.nonzero()[0]
+        yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(own[at])], ["place", "value"])
+
+    sums = df.mapInArrow(task, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    total = np.zeros(size)
+    total[sums["place"].to_numpy().astype(int)] = sums["value"].to_numpy()
+    return total

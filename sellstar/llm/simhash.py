@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 
 from sellstar.llm.components import connected_components
 from sellstar.llm.exact_dedup import without_rows
-from sellstar.llm.shared import checkpointed, file_based, with_row_key
+from sellstar.llm.shared import checkpointed, file_based, summed, with_row_key
 
 BITS = 64
 # A bucket above this many fingerprints is linked by midpoints, not by pairs.
@@ -66,22 +66,16 @@ def fingerprints(docs: DataFrame, shingle: int = 3, seed: int = 42) -> DataFrame
 
 
 def bit_sums(fps: DataFrame) -> tuple[int, np.ndarray]:
-    """Number of fingerprints, and for each two bits how many have both; sums from all tasks."""
+    """Number of fingerprints, and for each two bits how many have both."""
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both, n = np.zeros((BITS, BITS)), 0
-        for batch in batches:
-            raw = batch["fp"].to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint8).reshape(-1, 8)
-            bits = np.unpackbits(raw, axis=1, bitorder="little").astype(np.float32)
-            both += bits.T @ bits
-            n += len(bits)
-        if n:
-            cells = pa.array(np.append(np.arange(BITS * BITS), -1).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([cells, pa.array(np.append(both.ravel(), n))], ["cell", "n"])
-
-    sums = fps.select("fp").mapInArrow(task, "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n")).collect()
-    flat = {r["cell"]: r["n"] for r in sums}
-    return int(flat.get(-1, 0)), np.array([flat.get(i, 0.0) for i in range(BITS * BITS)]).reshape(BITS, BITS)
+    def add(sums: np.ndarray, batch: pa.RecordBatch) -> None:
+        raw = batch["fp"].to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint8).reshape(-1, 8)
+        bits = np.unpackbits(raw, axis=1, bitorder="little").astype(np.float32)
+        sums[:-1] += (bits.T @ bits).ravel()
+        sums[-1] += len(bits)
+
+    sums = summed(fps.select("fp"), BITS * BITS + 1, add)
+    return int(sums[-1]), sums[:-1].reshape(BITS, BITS)
 
 
 def correlated_parts(n: int, both: np.ndarray, parts: int) -> list[list[int]]:
