@@ -25,8 +25,8 @@ EXPRESSIONS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9]++(?:[\x20-][0-9]++)*+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    # Not personal in itself: a word of letters and digits that may be an identifier.
-    "token": r"(?<![A-Za-z0-9])[A-Za-z0-9]++(?:[/_-][A-Za-z0-9]++)*+",
+    # Not personal in itself: a word with at least five digits, which may be an identifier.
+    "token": r"(?<![A-Za-z0-9])(?=(?:[A-Za-z/_-]*+[0-9]){5})[A-Za-z0-9]++(?:[/_-][A-Za-z0-9]++)*+",
 }
 KINDS = ("email", "ip", "card", "phone")
 
