@@ -26,9 +26,8 @@ BOILERPLATE = (
 
 
 
-def line_failures(line: Column) -> dict[str, Column]:
-    """Each rule's verdict on one line: true if the line fails it."""
-    words = F.regexp_count(line, F.lit(WORD))
+def line_failures(line: Column, words: Column) -> dict[str, Column]:
+    """Each rule's verdict on one line with so many words: true if the line fails it."""
     return {
         "no_words": words == 0,
         # Menus and tables: at least one separator to three words.
@@ -97,7 +96,8 @@ def clean_lines(text: Column) -> Column:
     """The lines of a non-null text that pass every rule, joined again."""
 
     def passes(line: Column) -> Column:
-        return ~functools.reduce(operator.or_, line_failures(line).values())
+        counted = F.array(F.regexp_count(line, F.lit(WORD)))  # once for all rules
+        return F.exists(counted, lambda words: ~functools.reduce(operator.or_, line_failures(line, words).values()))
 
     return F.array_join(F.filter(F.split(text, "\n"), passes), "\n")
 
