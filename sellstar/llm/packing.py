@@ -110,7 +110,9 @@ def plan_sequences(counts: np.ndarray, capacity: int, rounds: int = 300) -> list
             plan.append((whole, tuple(x for x, n in config for _ in range(n))))
             for x, n in config:
                 left[x] -= n * whole
-    return plan + _best_fit(left, capacity)
+    plan += _best_fit(left, capacity)
+    # Rounding costs up to one sequence per configuration, which shows in small tables only.
+    return min(plan, _best_fit(counts, capacity), key=lambda p: sum(bins for bins, _ in p))
 
 
 def _best_fit(counts: np.ndarray, capacity: int) -> list[tuple[int, tuple[int, ...]]]:
