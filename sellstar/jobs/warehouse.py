@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sellstar.jobs._inputs import Inputs
+from sellstar.jobs.dimensions import DEFAULT_AS_OF
+from sellstar.operators import dimensions, merge, registry, reports
 from sellstar.plans.refresh import replay_load_dates as _replay
+from sellstar.schemas import DIM_COMPANY, DIM_COMPANY_GROUP, DIM_PRODUCT, GOLD, SILVER
 from sellstar.sources.store import TableStore
-from sellstar.sources.tables import shared_work_dir
+from sellstar.sources.tables import materialize, shared_work_dir
 
 
 def replay_load_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,10 +20,55 @@ def replay_load_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _replay(spark, t.raw, t.fact, t.dim_company, t.dim_product, t.dim_distributor, work)
 
 
-def silver_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the silver table in full as a new version of a store table, read back."""
-    from sellstar.schemas import SILVER
+def _store(spark: SparkSession, store: TableStore | None, label: str) -> TableStore:
+    return store or TableStore(spark, shared_work_dir(spark, label))
+
 
-    store = TableStore(spark, shared_work_dir(spark, "silver"))
+def silver_table(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Rebuild the silver table in full as a new version of a store table, read back."""
+    store = _store(spark, store, "silver")
     store.publish("silver", Inputs(spark, tables_dir).silver)
     return store.read("silver", SILVER)
+
+
+def quarantine_table(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store the lines whose date or quantity did not parse beside silver, and read them back."""
+    store = _store(spark, store, "quarantine")
+    store.publish("silver_quarantine", reports.quarantine_unparsed_values(Inputs(spark, tables_dir).raw))
+    return store.read("silver_quarantine")
+
+
+def product_table(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store the product dimension with every missing SKU registered, and read it back."""
+    t, store = Inputs(spark, tables_dir), _store(spark, store, "products")
+    store.publish("dim_product", dimensions.backfill_products(t.silver, t.dim_product))
+    return store.read("dim_product", DIM_PRODUCT)
+
+
+def enrichment_outcomes(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The outcome of each missing tax id; accepted companies, activities, rejected and invalid ids are stored."""
+    t, store = Inputs(spark, tables_dir), _store(spark, store, "enrichment")
+    missing = dimensions.anti_missing_companies(t.silver, t.dim_company)
+    marked = materialize(registry.split_valid_tax_ids(missing))
+    for name, table in registry.enrichment_tables(marked, t.responses).items():
+        store.publish(f"enrichment_{name}", table)
+    return registry.enrich_companies(marked, t.responses)
+
+
+def company_tables(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store the groups and companies with the accepted missing ones upserted; returns the stored companies."""
+    t, store = Inputs(spark, tables_dir), _store(spark, store, "companies")
+    missing = dimensions.anti_missing_companies(t.silver, t.dim_company)
+    enriched = registry.enrich_companies(registry.split_valid_tax_ids(missing), t.responses)
+    batch = materialize(dimensions.accepted_batch(enriched))
+    store.publish("dim_company_group", merge.upsert_company_group(t.dim_company_group, batch, DEFAULT_AS_OF))
+    groups = store.read("dim_company_group", DIM_COMPANY_GROUP)
+    store.publish("dim_company", merge.upsert_company(t.dim_company, groups, batch, DEFAULT_AS_OF))
+    return store.read("dim_company", DIM_COMPANY)
+
+
+def fact_table(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Publish the stored fact merged with a full rebuild as its new version, and read it back."""
+    t, store = Inputs(spark, tables_dir), _store(spark, store, "fact")
+    store.publish("fact_sellout", merge.merge_fact_incremental(t.fact, t.gold))
+    return store.read("fact_sellout", GOLD)

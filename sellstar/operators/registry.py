@@ -49,7 +49,9 @@ def parse_documents(responses: DataFrame) -> DataFrame:
     doc = F.from_json("body", _SCALARS, {"columnNameOfCorruptRecord": _CORRUPT})
     acts = F.from_json("body", _ACTIVITIES)
     out = responses.withColumns({"_keys": keys, "_doc": doc, "_acts": acts})
-    is_object = F.col("_keys").isNotNull() & F.col(f"_doc.{_CORRUPT}").isNull()
+    # As the only element of a list, a body must be one whole JSON document.
+    alone = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    is_object = F.col("_keys").isNotNull() & F.col(f"_doc.{_CORRUPT}").isNull() & (F.size(alone) == 1)
     return out.withColumn("_is_object", F.coalesce(is_object, F.lit(False)))
 
 

@@ -13,10 +13,11 @@ its lookups.
 
 from __future__ import annotations
 
+import http.client
 import time
-import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -68,11 +69,14 @@ def http_fetch(
     timeout: float = 50.0,
     attempts: int = 1,
     retry_delay: float = 5.0,
+    in_flight: int = 12,
 ) -> Fetch:
     """A fetch function calling ``url_template.format(cnpj=...)`` for each id.
 
-    A response is kept as text; a network error, a timeout or an error status
-    after ``attempts`` tries gives None.
+    Up to ``in_flight`` requests of a batch run at once in each partition. A
+    response is kept as text; a network error, a timeout, an error status, a
+    response that breaks off or one that is not UTF-8 gives None for its id after
+    ``attempts`` tries.
     """
 
     def one(cnpj: str) -> str | None:
@@ -81,13 +85,14 @@ def http_fetch(
                 req = urllib.request.Request(url_template.format(cnpj=cnpj), headers=headers or {})
                 with urllib.request.urlopen(req, timeout=timeout) as resp:
                     return resp.read().decode("utf-8")
-            except (urllib.error.URLError, TimeoutError, OSError):
+            except (OSError, http.client.HTTPException, UnicodeDecodeError):
                 if attempt + 1 < attempts:
                     time.sleep(retry_delay)
         return None
 
     def fetch(batch: pd.DataFrame) -> list:
-        return [one(c) for c in batch["request_cnpj"]]
+        with ThreadPoolExecutor(max_workers=in_flight) as pool:
+            return list(pool.map(one, batch["request_cnpj"]))
 
     return fetch
 

@@ -99,9 +99,13 @@ class Warehouse:
 
 def run_step(
     spark: SparkSession, wh: Warehouse, step: str, landing_root: str, params: RefreshParams,
-    files: list | None = None,
+    files: list | None = None, run: str | None = None,
 ) -> None:
-    """Run one step against the published tables and publish its result."""
+    """Run one step against the published tables and publish its result.
+
+    ``run`` names the run that the step belongs to: a step that is repeated
+    after a stop then works on the ids that its first try found missing.
+    """
     s = wh.store
     if step == "land":
         files = files if files is not None else landing.list_landing_files(
@@ -118,7 +122,8 @@ def run_step(
     elif step == "companies":
         silver, companies, groups = wh.silver(), wh.dim_company(), wh.dim_company_group()
         missing = dimensions.anti_missing_companies(silver, companies)
-        marked = materialize(registry.split_valid_tax_ids(missing))
+        found = s.publish("missing_companies", registry.split_valid_tax_ids(missing), token=run)
+        marked = spark.read.parquet(found)
         for name, table in registry.enrichment_tables(marked, wh.responses()).items():
             s.publish(f"enrichment_{name}", table)
         enriched = registry.enrich_companies(marked, wh.responses())
@@ -154,7 +159,7 @@ def refresh_warehouse(
     wh = Warehouse(store)
     for step in STEPS:
         if not store.step_done(run, step):
-            run_step(spark, wh, step, landing_root, params, files)
+            run_step(spark, wh, step, landing_root, params, files, run)
             store.mark_step_done(run, step)
         if step == stop_after:
             break

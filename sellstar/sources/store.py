@@ -111,9 +111,13 @@ class TableStore:
                 return v.path
         return None
 
-    def publish(self, table: str, df: DataFrame) -> str:
-        """Write ``df`` as the table's new full state; returns the version folder."""
-        return self._write(df, table, "snapshot")
+    def publish(self, table: str, df: DataFrame, token: str | None = None) -> str:
+        """Write ``df`` as the table's new full state; returns the version folder.
+
+        With a ``token`` the state is written at most once, as in ``append``.
+        """
+        done = self.published_with_token(table, token) if token else None
+        return done or self._write(df, table, "snapshot", token)
 
     def append(self, table: str, df: DataFrame, token: str | None = None) -> str:
         """Add ``df``'s rows to the table, creating it if absent.
