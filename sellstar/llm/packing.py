@@ -22,23 +22,36 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tiktoken.load import load_tiktoken_bpe
+from tokenizers import Tokenizer
 
 from sellstar.llm.shared import checkpointed, file_based, rank_in_groups, with_row_key
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 0
+# Stands for its own id wherever a text has it; the id follows those of the rank file.
+SPECIAL = "<|endoftext|>"
 
 
 @functools.lru_cache(maxsize=2)
 def tokenizer(ranks_path: str) -> tiktoken.Encoding:
     """The byte-level BPE tokenizer of a rank file; loaded once per Python process."""
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=load_tiktoken_bpe(ranks_path), special_tokens={})
+    ranks = load_tiktoken_bpe(ranks_path)
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
+
+
+@functools.lru_cache(maxsize=2)
+def patient_tokenizer(ranks_path: str) -> Tokenizer:
+    """The same tokenizer from the JSON file beside the rank file: slower, but without a limit on blanks in a row."""
+    return Tokenizer.from_file(os.path.splitext(ranks_path)[0] + ".json")
 
 
 def token_ids(text: str | None, ranks_path: str) -> np.ndarray:
     """Ids of a whole text and the id that ends it, as little-endian 32-bit numbers."""
-    ids = tokenizer(ranks_path).encode_to_numpy(text or "", disallowed_special=())
+    try:
+        ids = tokenizer(ranks_path).encode_to_numpy(text or "", allowed_special="all")
+    except ValueError:  # its expression gives up on about a million blanks in a row
+        ids = patient_tokenizer(ranks_path).encode(text, add_special_tokens=False).ids
     return np.append(ids, END_ID).astype("<u4")
 
 

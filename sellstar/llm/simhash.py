@@ -175,28 +175,29 @@ def midpoint_links(fps: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, seed: int = 42) -> DataFrame:
-    """_file, _row, doc_id, fp, component_id of every row of ``docs`` (doc_id, text).
+    """_file, _row, doc_id, fp, component_id, kept of every row of ``docs`` (doc_id, text).
 
     component_id is the smallest doc_id that links of at most ``max_bits``
     differing bits reach, the row's own included; null ids are passed over and
-    a component of nothing else has null. Texts without words share fingerprint
-    0. An empty table gives no rows.
+    a component of nothing else has null. ``kept`` marks one row of each
+    component, of the smallest id. Texts without words share fingerprint 0. An
+    empty table gives no rows.
     """
     rows = checkpointed(fingerprints(file_based(docs), shingle, seed))
-    distinct = checkpointed(rows.groupBy("fp").agg(F.min("doc_id").alias("first")))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_file", "_row")
+    distinct = checkpointed(rows.groupBy("fp").agg(F.min(row).alias("first")))
     roots = connected_components(near_links(distinct.select("fp"), max_bits))
     rooted = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fp"))
-    lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return rows.join(rooted.join(lowest, "root").select("fp", "component_id"), "fp")
+    lowest = rooted.groupBy("root").agg(F.min("first").alias("keeper"))
+    kept = (F.col("keeper._file") == F.col("_file")) & (F.col("keeper._row") == F.col("_row"))
+    return rows.join(rooted.join(lowest, "root").select("fp", "keeper"), "fp").select(
+        "_file", "_row", "doc_id", "fp", F.col("keeper.doc_id").alias("component_id"), kept.alias("kept")
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with the document of the smallest id left of each component; all columns stay.
-
-    Rows that repeat the id of the one that stays count as the same document
-    and stay with it; so do components without any id.
-    """
+    """``docs`` with one row left of each component, of its smallest id; all columns stay."""
     docs = file_based(docs)
-    found = near_duplicates(docs, shingle, max_bits)
-    return without_rows(docs, found.where("doc_id IS DISTINCT FROM component_id").select("_file", "_row"))
+    lost = near_duplicates(docs, shingle, max_bits).where("NOT kept")
+    return without_rows(docs, lost.select("_file", "_row"))

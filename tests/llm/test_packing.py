@@ -41,8 +41,7 @@ def test_best_configuration():
 def test_round_trip(documents, odd):
     folder = os.environ["TOKENIZER_DIR"]
     whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    rows = [*odd, *[(50 + i, f"Été {i} <|endoftext|> x  \n" * i) for i in range(30)]]
-    whole.encode_special_tokens = True
+    rows = [*odd, (40, " \n" * 10**6 + "x"), *[(50 + i, f"Été {i} <|endoftext|> x  \n" * i) for i in range(30)]]
     pieces = defaultdict(list)
     sequences = defaultdict(list)
     for r in packing.pack(documents(rows), capacity=256).collect():

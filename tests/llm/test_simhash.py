@@ -77,6 +77,9 @@ def test_near_copies_of_a_long_text_share_a_component(documents, odd):
     left = simhash.drop_near_duplicates(docs)
     assert left.columns == docs.columns
     assert {20, 21, 22} & {r.doc_id for r in left.collect()} == {20}
+    # Repeated rows, repeated ids and missing ids leave one row for each component too.
+    texts = [r.text or "" for r in left.collect()]
+    assert len(texts) == len(set(map(plain_fingerprint, texts))) == sum(r.kept for r in found)
 
 
 def test_empty_table(documents):
