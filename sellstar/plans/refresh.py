@@ -111,9 +111,8 @@ def run_step(
         files = files if files is not None else landing.list_landing_files(
             spark, landing_root, params.prefix
         )
-        lines = landing.read_report_files(spark, files, landing_root, params.load_date)
-        new = landing.land_new_files(wh.raw(), lines, params.load_date)
-        s.append("sellout_raw", new)
+        new = landing.not_landed(wh.raw(), files, params.load_date)
+        s.append("sellout_raw", landing.read_report_files(spark, new, landing_root, params.load_date))
     elif step == "silver":
         s.publish("silver", build_silver(wh.raw(), params.excluded))
         s.publish("silver_quarantine", quarantine_unparsed_values(wh.raw(), params.excluded))

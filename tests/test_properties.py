@@ -302,6 +302,46 @@ def test_no_fact_step_collapses_to_one_partition(inputs):
         assert "SinglePartition" not in _plan(df)
 
 
+def test_landing_takes_hidden_names_empty_files_and_blank_first_lines(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    std, line = ";".join(REPORT_COLUMNS), "1;2;3;4;5;6;7;8;9;10;11;12\n"
+    files = {
+        "_w01.csv": std + "\n" + line,
+        ".w02.csv": std + "\n" + line * 2,
+        "_old/v 3+.csv": std + "\n" + line,
+        "blank.csv": "\n" + std + "\n" + line,
+        "quoted.csv": '"a;b";"say ""x""";' + std + "\nx;y;" + line,
+        "nothing.csv": "",
+    }
+    for k, body in files.items():
+        p = os.path.join(root, "sellout", k)
+        os.makedirs(os.path.dirname(p), exist_ok=True)
+        with open(p, "w") as fh:
+            fh.write(body)
+    lines = landing.ingest_landing_files(spark, root, "sellout/", "2025-01-13")
+    assert "Sort" not in _plan(lines) and "Exchange" not in _plan(lines)
+    rows = lines.collect()
+    expected = {"_w01.csv": 1, ".w02.csv": 2, "_old/v 3+.csv": 1, "blank.csv": 1, "quoted.csv": 1}
+    assert Counter(r["file_name"].removeprefix("sellout/") for r in rows) == expected
+    assert {(r["tier2_partnercode"], r["week"]) for r in rows} == {("1", "12")}
+    scan = {r["file_key"].removeprefix("sellout/"): r["n_rows"] for r in landing.scan_csv_prefix(spark, root, "sellout/").collect()}
+    assert scan == expected | {"nothing.csv": 0}
+    drift = {r["file_key"]: r for r in landing.header_drift_report(spark, root, "sellout/").collect()}
+    assert drift["sellout/quoted.csv"]["extra_columns"] == ["a;b", 'say "x"']
+    assert drift["sellout/nothing.csv"]["missing_columns"] == list(REPORT_COLUMNS)
+
+    # The stream lands the same lines, also when it is started again.
+    from sellstar.streaming.jobs import stream_landing_files
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    checkpoint = tempfile.mkdtemp(prefix="stream-")
+    for _ in range(2):
+        stream_landing_files(spark, root, "sellout/", "2025-01-13", store, checkpoint).awaitTermination()
+    assert spark_rows(store.read("sellout_raw", RAW)) == spark_rows(lines)
+    files = landing.list_landing_files(spark, root, "sellout/")
+    assert [f.key for f in landing.not_landed(store.read("sellout_raw", RAW), files, "2025-01-13")] == ["sellout/nothing.csv"]
+
+
 def test_landing_without_files_gives_no_rows(spark):
     root = tempfile.mkdtemp(prefix="landing-")
     os.makedirs(os.path.join(root, "sellout"))
