@@ -1,19 +1,29 @@
-"""Run one job over a table folder and write its result as parquet.
+"""Run one job over a table folder, the weekly refresh, or the landing stream.
 
     python -m sellstar <module>.<job> <tables_dir> <output_path> [--master URL]
+    python -m sellstar refresh <store> <landing_root> --load-date 2025-01-13
+        [--prefix sellout/] [--registry-url 'https://host/{cnpj}'] [--master URL]
+    python -m sellstar land <store> <landing_root> --load-date 2025-01-13
+        --checkpoint FOLDER [--continuous] [--prefix sellout/] [--master URL]
 
 ``<module>`` is one of the ``sellstar.jobs`` modules (cleanse, facts,
 dimensions, reports, warehouse) and ``<job>`` one of its functions.
-The output path must not exist yet.
+The output path must not exist yet. ``refresh`` resumes a run that was stopped;
+``land`` takes all files that have arrived, or goes on watching if continuous.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import importlib
 import sys
 
+from sellstar.operators.registry_fetch import http_fetch
+from sellstar.plans.refresh import RefreshParams, refresh_warehouse
 from sellstar.session import build_session
+from sellstar.sources.store import TableStore
+from sellstar.streaming.jobs import stream_landing_files
 
 JOB_MODULES = ("cleanse", "facts", "dimensions", "reports", "warehouse")
 
@@ -28,7 +38,38 @@ def resolve(name: str):
     return fn
 
 
+def run_flow(flow: str, argv: list[str]) -> int:
+    """The refresh or the landing stream on a table store."""
+    p = argparse.ArgumentParser(prog=f"python -m sellstar {flow}")
+    p.add_argument("store")
+    p.add_argument("landing_root")
+    p.add_argument("--load-date", required=True)
+    p.add_argument("--prefix", default="sellout/")
+    p.add_argument("--master", default=None)
+    if flow == "refresh":
+        p.add_argument("--registry-url", default=None)
+    else:
+        p.add_argument("--checkpoint", required=True)
+        p.add_argument("--continuous", action="store_true")
+    args = p.parse_args(argv)
+    spark = build_session(app_name=f"sellstar {flow}", master=args.master)
+    store = TableStore(spark, args.store)
+    if flow == "refresh":
+        params = RefreshParams(args.load_date, dt.datetime.fromisoformat(args.load_date), args.prefix)
+        fetch = http_fetch(args.registry_url) if args.registry_url else None
+        refresh_warehouse(spark, store, args.landing_root, params, fetch=fetch)
+    else:
+        stream_landing_files(
+            spark, args.landing_root, args.prefix, args.load_date, store, args.checkpoint,
+            available_now=not args.continuous,
+        ).awaitTermination()
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] in ("refresh", "land"):
+        return run_flow(argv[0], argv[1:])
     p = argparse.ArgumentParser(prog="python -m sellstar", description=__doc__.splitlines()[0])
     p.add_argument("job")
     p.add_argument("tables_dir")

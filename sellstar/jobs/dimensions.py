@@ -196,9 +196,4 @@ def fetch_registry_batched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct non-NULL keys the gap checks use: tax ids per role, and SKU classes."""
-    silver = Inputs(spark, tables_dir).silver
-    resellers = silver.select(F.lit("reseller").alias("role"), F.col("cnpj_revenda").alias("key"))
-    customers = silver.select(F.lit("end_customer").alias("role"), F.col("endcustomer_code").alias("key"))
-    ids = resellers.unionByName(customers).where(F.col("key").isNotNull()).distinct()
-    skus = dimensions.distinct_skus(silver).select(F.lit("sku").alias("role"), F.col("sku").alias("key"))
-    return ids.unionByName(skus)
+    return dimensions.distinct_keys(Inputs(spark, tables_dir).silver)

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sellstar.jobs._inputs import Inputs
-from sellstar.operators import facts, joins
+from sellstar.operators import facts, joins, reports
 
 
 def agg_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,14 +64,4 @@ def tie_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quantity_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact lines equal in date, invoice, distributor and SKU under several keys."""
-    gold = Inputs(spark, tables_dir).gold
-    keys = ["sales_date", "nf_number", "distributor_name", "sku"]
-    return (
-        gold.groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_keys"),
-            F.min("qty").alias("min_qty"),
-            F.max("qty").alias("max_qty"),
-        )
-        .where(F.col("n_keys") >= 2)
-    )
+    return reports.quantity_corrections(Inputs(spark, tables_dir).gold)

@@ -32,6 +32,14 @@ def distinct_skus(silver: DataFrame) -> DataFrame:
     )
 
 
+def distinct_keys(silver: DataFrame) -> DataFrame:
+    """Distinct non-NULL keys the gap checks use: tax ids per role, and SKU classes."""
+    resellers = silver.select(F.lit("reseller").alias("role"), F.col("cnpj_revenda").alias("key"))
+    customers = silver.select(F.lit("end_customer").alias("role"), F.col("endcustomer_code").alias("key"))
+    ids = resellers.unionByName(customers).where(F.col("key").isNotNull()).distinct()
+    return ids.unionByName(distinct_skus(silver).select(F.lit("sku").alias("role"), F.col("sku").alias("key")))
+
+
 def _collated_anti(left: DataFrame, left_col: str, right: DataFrame, right_col: str) -> DataFrame:
     """Rows of ``left`` whose column has no CI-equal value in ``right``."""
     probe = left.withColumn("_probe", ci(left_col))

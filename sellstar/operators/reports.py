@@ -277,6 +277,13 @@ def fact_rebuild_diff(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     return out.where(F.col("change").isNotNull())
 
 
+def quantity_corrections(gold: DataFrame) -> DataFrame:
+    """Fact lines equal in date, invoice, distributor and SKU under several keys."""
+    lines = gold.groupBy("sales_date", "nf_number", "distributor_name", "sku")
+    quantities = [F.min("qty").alias("min_qty"), F.max("qty").alias("max_qty")]
+    return lines.agg(F.count("*").alias("n_keys"), *quantities).where(F.col("n_keys") >= 2)
+
+
 # -- dimensions and registry ------------------------------------------------------
 
 

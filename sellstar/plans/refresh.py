@@ -7,8 +7,8 @@ and publishing its result as a new table version (``sources.store``):
 2. ``silver``     rebuild the clean lines in full, with the quarantine of
                   lines whose date or quantity did not parse beside them
 3. ``products``   register missing products
-4. ``companies``  enrich the missing tax ids (accepted companies, their
-                  activities, rejected and invalid ids are kept as tables),
+4. ``companies``  look up the missing tax ids at the registry if the run may,
+                  enrich them (accepted companies, their activities, rejected and invalid ids are kept as tables),
                   then upsert the company groups and the companies
 5. ``gold``       build the keyed fact with the updated dimensions
 6. ``merge``      merge it into ``fact_sellout``
@@ -33,6 +33,7 @@ from sellstar.operators import dimensions, merge, registry
 from sellstar.operators.cleanse import DEFAULT_EXCLUDED_DISTRIBUTOR, build_silver
 from sellstar.operators.facts import build_gold
 from sellstar.operators.joins import prepare_lookups
+from sellstar.operators.registry_fetch import Fetch, fetch_registry_batched
 from sellstar.operators.reports import quarantine_unparsed_values
 from sellstar.schemas import (
     DIM_COMPANY,
@@ -99,12 +100,13 @@ class Warehouse:
 
 def run_step(
     spark: SparkSession, wh: Warehouse, step: str, landing_root: str, params: RefreshParams,
-    files: list | None = None, run: str | None = None,
+    files: list | None = None, run: str | None = None, fetch: Fetch | None = None,
 ) -> None:
     """Run one step against the published tables and publish its result.
 
     ``run`` names the run that the step belongs to: a step that is repeated
-    after a stop then works on the ids that its first try found missing.
+    after a stop then works on the ids that its first try found missing, and
+    looks them up (``fetch``) only if no try has stored their answers.
     """
     s = wh.store
     if step == "land":
@@ -123,6 +125,9 @@ def run_step(
         missing = dimensions.anti_missing_companies(silver, companies)
         found = s.publish("missing_companies", registry.split_valid_tax_ids(missing), token=run)
         marked = spark.read.parquet(found)
+        if fetch is not None:
+            ids = marked.where("is_valid").select(F.col("cnpj").alias("request_cnpj"))
+            s.append("registry_responses", fetch_registry_batched(ids, fetch), token=run)
         for name, table in registry.enrichment_tables(marked, wh.responses()).items():
             s.publish(f"enrichment_{name}", table)
         enriched = registry.enrich_companies(marked, wh.responses())
@@ -147,9 +152,14 @@ def refresh_warehouse(
     landing_root: str,
     params: RefreshParams,
     stop_after: str | None = None,
+    fetch: Fetch | None = None,
 ) -> DataFrame:
     """Run (or resume) the weekly refresh; returns the published fact.
 
+    ``fetch`` looks up tax ids that no company holds (``http_fetch``), so new
+    companies get their ids in the same run. Without it, only answers that are
+    already in ``registry_responses`` count.
+
     ``stop_after`` ends the run after the named step, as an operator would
     when running the steps one at a time; running again resumes it.
     """
@@ -158,7 +168,7 @@ def refresh_warehouse(
     wh = Warehouse(store)
     for step in STEPS:
         if not store.step_done(run, step):
-            run_step(spark, wh, step, landing_root, params, files, run)
+            run_step(spark, wh, step, landing_root, params, files, run, fetch)
             store.mark_step_done(run, step)
         if step == stop_after:
             break
