@@ -3,12 +3,15 @@
     python -m sellstar <module>.<job> <tables_dir> <output_path> [--master URL]
     python -m sellstar refresh <store> <landing_root> --load-date 2025-01-13
         [--prefix sellout/] [--registry-url 'https://host/{cnpj}'] [--master URL]
+    python -m sellstar catch-up <store> <landing_root>
+        --week sellout/2025/W01/=2025-01-06 [--week ...] [--registry-url URL] [--master URL]
     python -m sellstar land <store> <landing_root> --load-date 2025-01-13
         --checkpoint FOLDER [--continuous] [--prefix sellout/] [--master URL]
 
 ``<module>`` is one of the ``sellstar.jobs`` modules (cleanse, facts,
 dimensions, reports, warehouse) and ``<job>`` one of its functions.
 The output path must not exist yet. ``refresh`` resumes a run that was stopped;
+``catch-up`` refreshes once per week's folder, oldest first, and prints what each run changed;
 ``land`` takes all files that have arrived, or goes on watching if continuous.
 """
 
@@ -16,10 +19,12 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import functools
 import importlib
 import sys
 
-from sellstar.operators.registry_fetch import http_fetch
+from sellstar.operators.registry_fetch import fetch_registry_batched, http_fetch
+from sellstar.plans.catch_up import catch_up
 from sellstar.plans.refresh import RefreshParams, refresh_warehouse
 from sellstar.session import build_session
 from sellstar.sources.store import TableStore
@@ -39,14 +44,17 @@ def resolve(name: str):
 
 
 def run_flow(flow: str, argv: list[str]) -> int:
-    """The refresh or the landing stream on a table store."""
+    """The refresh, a catch-up on several weeks, or the landing stream on a table store."""
     p = argparse.ArgumentParser(prog=f"python -m sellstar {flow}")
     p.add_argument("store")
     p.add_argument("landing_root")
-    p.add_argument("--load-date", required=True)
-    p.add_argument("--prefix", default="sellout/")
+    if flow == "catch-up":
+        p.add_argument("--week", action="append", required=True, metavar="PREFIX=LOAD_DATE")
+    else:
+        p.add_argument("--load-date", required=True)
+        p.add_argument("--prefix", default="sellout/")
     p.add_argument("--master", default=None)
-    if flow == "refresh":
+    if flow != "land":
         p.add_argument("--registry-url", default=None)
     else:
         p.add_argument("--checkpoint", required=True)
@@ -54,10 +62,14 @@ def run_flow(flow: str, argv: list[str]) -> int:
     args = p.parse_args(argv)
     spark = build_session(app_name=f"sellstar {flow}", master=args.master)
     store = TableStore(spark, args.store)
-    if flow == "refresh":
+    url = None if flow == "land" else args.registry_url
+    lookup = functools.partial(fetch_registry_batched, fetch=http_fetch(url)) if url else None
+    if flow == "catch-up":
+        weeks = [tuple(week.rsplit("=", 1)) for week in args.week]
+        catch_up(spark, store, args.landing_root, weeks, lookup).show(len(weeks), truncate=False)
+    elif flow == "refresh":
         params = RefreshParams(args.load_date, dt.datetime.fromisoformat(args.load_date), args.prefix)
-        fetch = http_fetch(args.registry_url) if args.registry_url else None
-        refresh_warehouse(spark, store, args.landing_root, params, fetch=fetch)
+        refresh_warehouse(spark, store, args.landing_root, params, lookup=lookup)
     else:
         stream_landing_files(
             spark, args.landing_root, args.prefix, args.load_date, store, args.checkpoint,
@@ -68,7 +80,7 @@ def run_flow(flow: str, argv: list[str]) -> int:
 
 def main(argv: list[str] | None = None) -> int:
     argv = sys.argv[1:] if argv is None else argv
-    if argv and argv[0] in ("refresh", "land"):
+    if argv and argv[0] in ("refresh", "catch-up", "land"):
         return run_flow(argv[0], argv[1:])
     p = argparse.ArgumentParser(prog="python -m sellstar", description=__doc__.splitlines()[0])
     p.add_argument("job")

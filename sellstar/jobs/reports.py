@@ -156,3 +156,8 @@ def late_line_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_line_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file and load, exact repeated lines inside the delivery."""
     return reports.repeated_line_rate(Inputs(spark, tables_dir).raw)
+
+
+def monthly_sales_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load, distributor and sales month: the lines and quantity known after that load."""
+    return reports.monthly_sales_as_known(Inputs(spark, tables_dir).silver)

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sellstar.jobs._inputs import Inputs
 from sellstar.jobs.dimensions import DEFAULT_AS_OF
-from sellstar.operators import dimensions, merge, registry, reports
+from sellstar.operators import corrections, dimensions, merge, registry, reports
+from sellstar.operators.cleanse import build_silver
+from sellstar.operators.facts import build_gold
+from sellstar.operators.joins import prepare_lookups
 from sellstar.plans.refresh import replay_load_dates as _replay
-from sellstar.schemas import DIM_COMPANY, DIM_COMPANY_GROUP, DIM_PRODUCT, GOLD, SILVER
+from sellstar.schemas import DIM_COMPANY, DIM_COMPANY_GROUP, DIM_PRODUCT, GOLD, RAW, SILVER
 from sellstar.sources.store import TableStore
 from sellstar.sources.tables import materialize, shared_work_dir
 
@@ -72,3 +75,49 @@ def fact_table(spark: SparkSession, tables_dir: str, store: TableStore | None =
     t, store = Inputs(spark, tables_dir), _store(spark, store, "fact")
     store.publish("fact_sellout", merge.merge_fact_incremental(t.fact, t.gold))
     return store.read("fact_sellout", GOLD)
+
+
+def relinked_fact(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Publish the stored fact with its dimension ids looked up anew, and read it back."""
+    t, store = Inputs(spark, tables_dir), _store(spark, store, "relinked")
+    lookups = prepare_lookups(t.dim_company, t.dim_product, t.dim_distributor)
+    store.publish("fact_sellout", corrections.relink_fact(t.fact, lookups))
+    return store.read("fact_sellout", GOLD)
+
+
+def repaired_companies(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store fact, groups and companies with one id per company and a group for each; returns the companies.
+
+    The companies are stored last: until then, a repeated run finds the same ids to replace.
+    """
+    t, store = Inputs(spark, tables_dir), _store(spark, store, "repaired")
+    kept, replaced = corrections.merge_equal_companies(t.dim_company)
+    companies, groups = corrections.give_groups(kept, t.dim_company_group, DEFAULT_AS_OF)
+    store.publish("fact_sellout", corrections.redirect_companies(t.fact, replaced))
+    store.publish("dim_company_group", groups)
+    store.publish("dim_company", companies)
+    return store.read("dim_company", DIM_COMPANY)
+
+
+def fact_without_load(
+    spark: SparkSession, tables_dir: str, load_date: str = "2024-05-20", store: TableStore | None = None
+) -> DataFrame:
+    """Withdraw one load: store the report lines without it, and the fact that the other loads give.
+
+    The input tables stay as they are, so a stopped withdrawal is simply run again.
+    """
+    t, store = Inputs(spark, tables_dir), _store(spark, store, "withdrawn")
+    store.publish("sellout_raw", corrections.without_load(t.raw, load_date))
+    silver = build_silver(store.read("sellout_raw", RAW), t.excluded)
+    gold = build_gold(silver, t.dim_company, t.dim_product, t.dim_distributor)
+    store.publish("fact_sellout", merge.merge_fact_incremental(corrections.without_load(t.fact, load_date), gold))
+    return store.read("fact_sellout", GOLD)
+
+
+def unusable_id_register(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store the register of tax ids that cannot become companies anew from all landed lines, and read it back."""
+    t, store = Inputs(spark, tables_dir), _store(spark, store, "register")
+    marked = registry.split_valid_tax_ids(dimensions.anti_missing_companies(t.silver, t.dim_company))
+    outcomes = registry.enrich_companies(materialize(marked), t.responses)
+    store.publish("unusable_tax_ids", reports.unusable_tax_ids(t.silver, outcomes))
+    return store.read("unusable_tax_ids")

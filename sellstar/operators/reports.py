@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from sellstar.functions import ci, cut, is_valid_tax_id, stable_id
 from sellstar.operators import cleanse
 from sellstar.operators.dimensions import PRODUCT_ID_PREFIX
+from sellstar.operators.facts import agg_repeated_lines, latest_order
 from sellstar.operators.joins import broadcast_if_small, join_distributor
 from sellstar.schemas import GOLD_COLUMNS
+from sellstar.sources.tables import materialize
 
 DECIMAL_SUM = "decimal(28,2)"
 
@@ -384,3 +386,55 @@ def repeated_line_rate(raw: DataFrame) -> DataFrame:
         F.sum("_n").alias("n_rows"),
         F.count("*").alias("n_distinct"),
     ).withColumn("n_repeated", F.col("n_rows") - F.col("n_distinct"))
+
+
+def unusable_tax_ids(silver: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Invalid and rejected tax ids with the loads and the number of lines that name them in either role."""
+    ids = silver.select("load_ts", F.explode(F.array_distinct(F.array("cnpj_revenda", "endcustomer_code"))).alias("cnpj"))
+    seen = ids.where("cnpj IS NOT NULL").groupBy("cnpj").agg(
+        F.min("load_ts").alias("first_load"), F.max("load_ts").alias("last_load"), F.count("*").alias("n_rows")
+    )
+    unusable = outcomes.where(F.col("outcome").isin("invalid", "rejected"))
+    unusable = unusable.select(F.col("request_cnpj").alias("cnpj"), "outcome")
+    return unusable.join(seen, "cnpj").select("cnpj", "outcome", "first_load", "last_load", "n_rows")
+
+
+def monthly_sales_as_known(silver: DataFrame) -> DataFrame:
+    """Lines and quantity per distributor and sales month as they were known after each load.
+
+    Each delivery of a line counts from its own load until the next delivery of
+    the same line. So every line is read once, however many loads there are: it
+    adds to its group at one load and is taken off at the next, and running sums
+    give the state after each load.
+    """
+    loads = silver.where("load_ts IS NOT NULL")
+    by_load = Window.partitionBy("business_key", "load_ts").orderBy(*latest_order())
+    versions = agg_repeated_lines(loads).withColumn("_rn", F.row_number().over(by_load)).where("_rn = 1")
+    following = F.lead("load_ts").over(Window.partitionBy("business_key").orderBy("load_ts"))
+    versions = versions.select(
+        "load_ts", following.alias("_until"), "distributor_name", F.date_format("sales_date", "yyyy-MM").alias("month"), "qty"
+    )
+    steps = F.inline(F.array(
+        F.struct(F.col("load_ts").alias("_at"), F.lit(1).alias("_sign")),
+        F.struct(F.col("_until").alias("_at"), F.lit(-1).alias("_sign")),
+    ))
+    group = ["distributor_name", "month"]
+    changes = versions.select(*group, "qty", steps).where("_at IS NOT NULL").groupBy(*group, "_at").agg(
+        F.sum("_sign").alias("_lines"),
+        F.sum(F.when(F.col("qty").isNotNull(), F.col("_sign"))).alias("_known"),
+        F.sum(F.col("qty") * F.col("_sign")).cast("decimal(38,2)").alias("_qty"),
+    )
+    in_order = Window.partitionBy(*group).orderBy("_at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = changes.select(
+        *group, "_at", F.lead("_at").over(in_order).alias("_next"),
+        *[F.sum(c).over(so_far).alias(c) for c in ("_lines", "_known", "_qty")],
+    ).where("_lines > 0")
+    # One array of all load dates; a state holds for every load until the group's next change.
+    dates = materialize(loads.select("load_ts").distinct()).agg(F.array_sort(F.collect_list("load_ts"))).scalar()
+    states = states.withColumn("_dates", dates)
+    holds = F.filter("_dates", lambda d: (d >= F.col("_at")) & (F.col("_next").isNull() | (d < F.col("_next"))))
+    return states.withColumn("load_ts", F.explode(holds)).select(
+        "load_ts", *group, F.col("_lines").alias("n_lines"),
+        F.when(F.col("_known") > 0, F.col("_qty")).cast("decimal(28,2)").alias("qty"),
+    )

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,6 @@ from sellstar.operators import dimensions, merge, registry
 from sellstar.operators.cleanse import DEFAULT_EXCLUDED_DISTRIBUTOR, build_silver
 from sellstar.operators.facts import build_gold
 from sellstar.operators.joins import prepare_lookups
-from sellstar.operators.registry_fetch import Fetch, fetch_registry_batched
 from sellstar.operators.reports import quarantine_unparsed_values
 from sellstar.schemas import (
     DIM_COMPANY,
@@ -49,6 +49,9 @@ from sellstar.sources import landing
 from sellstar.sources.store import TableStore
 from sellstar.sources.tables import materialize
 
+# Takes the ids to look up (request_cnpj), gives their answers (request_cnpj, body).
+Lookup = Callable[[DataFrame], DataFrame]
+
 STEPS = ("land", "silver", "products", "companies", "gold", "merge")
 
 
@@ -100,13 +103,13 @@ class Warehouse:
 
 def run_step(
     spark: SparkSession, wh: Warehouse, step: str, landing_root: str, params: RefreshParams,
-    files: list | None = None, run: str | None = None, fetch: Fetch | None = None,
+    files: list | None = None, run: str | None = None, lookup: Lookup | None = None,
 ) -> None:
     """Run one step against the published tables and publish its result.
 
     ``run`` names the run that the step belongs to: a step that is repeated
     after a stop then works on the ids that its first try found missing, and
-    looks them up (``fetch``) only if no try has stored their answers.
+    looks them up (``lookup``) only if no try has stored their answers.
     """
     s = wh.store
     if step == "land":
@@ -125,9 +128,9 @@ def run_step(
         missing = dimensions.anti_missing_companies(silver, companies)
         found = s.publish("missing_companies", registry.split_valid_tax_ids(missing), token=run)
         marked = spark.read.parquet(found)
-        if fetch is not None:
+        if lookup is not None:
             ids = marked.where("is_valid").select(F.col("cnpj").alias("request_cnpj"))
-            s.append("registry_responses", fetch_registry_batched(ids, fetch), token=run)
+            s.append("registry_responses", lookup(ids), token=run)
         for name, table in registry.enrichment_tables(marked, wh.responses()).items():
             s.publish(f"enrichment_{name}", table)
         enriched = registry.enrich_companies(marked, wh.responses())
@@ -152,23 +155,25 @@ def refresh_warehouse(
     landing_root: str,
     params: RefreshParams,
     stop_after: str | None = None,
-    fetch: Fetch | None = None,
+    lookup: Lookup | None = None,
+    repeat: str = "",
 ) -> DataFrame:
     """Run (or resume) the weekly refresh; returns the published fact.
 
-    ``fetch`` looks up tax ids that no company holds (``http_fetch``), so new
+    ``lookup`` asks for tax ids that no company holds (``fetch_registry_batched``), so new
     companies get their ids in the same run. Without it, only answers that are
     already in ``registry_responses`` count.
 
     ``stop_after`` ends the run after the named step, as an operator would
-    when running the steps one at a time; running again resumes it.
+    when running the steps one at a time; running again resumes it. A finished
+    run is done again in full only under a new name in ``repeat``.
     """
     files = landing.list_landing_files(spark, landing_root, params.prefix)
-    run = params.run_key(landing.fingerprint(files))
+    run = params.run_key(landing.fingerprint(files) + repeat)
     wh = Warehouse(store)
     for step in STEPS:
         if not store.step_done(run, step):
-            run_step(spark, wh, step, landing_root, params, files, run, fetch)
+            run_step(spark, wh, step, landing_root, params, files, run, lookup)
             store.mark_step_done(run, step)
         if step == stop_after:
             break
