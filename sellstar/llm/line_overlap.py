@@ -3,13 +3,15 @@
 Runs of lines with enough words are hashed; a run that several documents hold is
 rare enough to tell that they overlap. Every later document is aligned with the
 first holder of each of its runs by patience diff, and the lines of common
-blocks are deleted from the later one. As runs lead to their first holder only,
-the number of pairs grows with the text, also for thousands of copies.
+blocks are deleted from the later one, as are common blocks in another order or
+number. As runs lead to their first holder only, the number of pairs grows with
+the text, also for thousands of copies.
 """
 
 from __future__ import annotations
 
 import bisect
+import itertools
 from collections import Counter
 from collections.abc import Iterator
 
@@ -30,8 +32,11 @@ def line_hashes(text: str) -> tuple[list[int], list[int]]:
 
 
 def runs(hashes: list[int], words: list[int], min_words: int) -> list[int]:
-    """Hash of the shortest run of at least ``min_words`` words from each line with words on."""
-    raw, found, end, total = np.array(hashes, np.int64), [], 0, 0
+    """Hash of the shortest run of at least ``min_words`` words from each line with words on, and up to each.
+
+    Every line of a longer run lies in one of these runs that is part of it.
+    """
+    raw, bounds, end, total = np.array(hashes, np.int64), set(), 0, 0
     for start, own in enumerate(words):
         while end < len(words) and total < min_words:
             total += words[end]
@@ -39,8 +44,17 @@ def runs(hashes: list[int], words: list[int], min_words: int) -> list[int]:
         if total < min_words:
             break
         if own:
-            found.append(xxhash.xxh64_intdigest(raw[start:end].tobytes()))
+            bounds.add((start, end))
         total -= own
+    start = total = 0
+    for end, own in enumerate(words, 1):
+        total += own
+        while total - words[start] >= min_words:
+            total -= words[start]
+            start += 1
+        if own and total >= min_words:
+            bounds.add((start, end))
+    found = [xxhash.xxh64_intdigest(raw[start:end].tobytes()) for start, end in bounds]
     return np.unique(np.array(found, np.uint64).view(np.int64)).tolist()
 
 
@@ -91,6 +105,81 @@ def patience_blocks(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
     return blocks
 
 
+def common_tails(a: list[int | None], b: list[int]) -> list[int]:
+    """For each line of ``b``, how many lines up to it also stand in a row somewhere in ``a``.
+
+    A suffix automaton of ``a`` reads ``b``, so the time grows with the number of
+    lines, however often they repeat.
+    """
+    steps: list[dict[int | None, int]] = [{}]
+    sizes, links, last = [0], [-1], 0
+    for x in a:
+        state, new = last, len(sizes)
+        steps.append({})
+        sizes.append(sizes[last] + 1)
+        links.append(0)
+        while state >= 0 and x not in steps[state]:
+            steps[state][x] = new
+            state = links[state]
+        if state >= 0:
+            known = steps[state][x]
+            if sizes[known] > sizes[state] + 1:
+                copy, size = len(sizes), sizes[state] + 1
+                steps.append(dict(steps[known]))
+                sizes.append(size)
+                links.append(links[known])
+                while state >= 0 and steps[state].get(x) == known:
+                    steps[state][x] = copy
+                    state = links[state]
+                links[known] = known = copy
+            links[new] = known
+        last = new
+    tails, state, size = [], 0, 0
+    for x in b:
+        while state and x not in steps[state]:
+            state = links[state]
+            size = sizes[state]
+        if x in steps[state]:
+            state, size = steps[state][x], size + 1
+        tails.append(size)
+    return tails
+
+
+def shared_blocks(old: list[int], new: list[int], words: list[int], min_words: int) -> list[tuple[int, int]]:
+    """Line ranges (first, last) of ``new`` that hold every run of at least ``min_words`` words that ``old`` has too.
+
+    ``words`` belongs to ``new``. The alignment finds the blocks in the same
+    order on both sides; moved and repeated ones are looked up in all of ``old``.
+    """
+    blocks = [(j, j + n - 1) for _, j, n in patience_blocks(old, new) if sum(words[j : j + n]) >= min_words]
+    left = [own > 0 for own in words]
+    for first, last in blocks:
+        left[first : last + 1] = [False] * (last + 1 - first)
+    # Only stretches of known lines can hold more; mostly there are none.
+    known, wanted, start = set(old), set(), 0
+    for end in range(len(new) + 1):
+        if end == len(new) or new[end] not in known:
+            if sum(words[start:end]) >= min_words and any(left[start:end]):
+                wanted.update(new[start:end])
+            start = end + 1
+    if not wanted:
+        return blocks
+    marked = [x if x in wanted else None for x in old]
+    tails = common_tails([x for x, before in zip(marked, [0, *marked]) if x is not None or before is not None], new)
+    so_far, at = [0, *itertools.accumulate(words)], 0
+    while at < len(new):
+        found, end = None, at
+        while left[at] and end < len(new) and end - tails[end] < at:
+            first = end - tails[end] + 1
+            if so_far[end + 1] - so_far[first] >= min_words:
+                found = (first, end)
+            end += 1
+        if found:
+            blocks.append(found)
+        at = found[1] + 1 if found else at + 1
+    return blocks
+
+
 def overlap_blocks(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """_file, _row, blocks: the line ranges (first, last) that each later document shares with an earlier one.
 
@@ -125,11 +214,10 @@ def overlap_blocks(docs: DataFrame, min_words: int = 50) -> DataFrame:
             at, firsts, lasts = [], [], []
             for k, (old, new, words) in enumerate(zip(batch["old"], batch["hashes"], batch["words"])):
                 words = words.as_py()
-                for _, start, n in patience_blocks(old.as_py(), new.as_py()):
-                    if sum(words[start : start + n]) >= min_words:
-                        at.append(k)
-                        firsts.append(start)
-                        lasts.append(start + n - 1)
+                for first, last in shared_blocks(old.as_py(), new.as_py(), words, min_words):
+                    at.append(k)
+                    firsts.append(first)
+                    lasts.append(last)
             if at:
                 rows = batch.select(["_file", "_row"]).take(pa.array(at))
                 spans = [pa.array(firsts, pa.int32()), pa.array(lasts, pa.int32())]
