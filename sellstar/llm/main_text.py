@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,69 +29,134 @@ INLINE = set(
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = {"article", "main"}
-FURNITURE = set("nav footer aside form menu dialog".split())
-# Words of a class, id or role that mark page furniture.
-FURNITURE_NAMES = re.compile(
-    r"\b(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?"
-    r"|comments?|consent|cookies?|disqus|footer|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice"
-    r"|popup|promo|related|replies|respond|search|share|sharing|sidebar|signup|social|sponsored|subscribe|toolbar"
-    r"|widget)(?![a-z])",
-    re.I,
+FURNITURE = set("nav footer aside menu dialog header".split())
+NAMED = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)|'([^']*)|([^\s\"'>]+))", re.I)
+# Words of a class, id or role that mark page furniture: what is never the article, what readers wrote, and the rest.
+ADVERTS = set("ad ads advert adverts advertisement advertising consent cookie cookies sponsored".split())
+COMMENTS = set("comment comments disqus replies respond".split())
+OTHERS = set(
+    "banner breadcrumb breadcrumbs footer login masthead menu modal nav navbar navigation newsletter notice popup promo "
+    "related search share sharing sidebar signup social subscribe toolbar widget".split()
 )
+# Words that say nothing about what an element holds, and those of containers that hold furniture besides the article.
+PARTS = set(
+    "area article block body bottom box container content entry form inner item left list main page post reader right "
+    "section site story thread top user wrapper".split()
+)
+AROUND = set("and columns has layout no template with without".split())
+NEVER, ALONE, MINOR = 1, 2, 3
+
+
+def furniture_kind(name: str, rest: str) -> int:
+    """0 for no furniture, else when the element may hold the article after all.
+
+    That is ``NEVER``, ``ALONE`` (if nothing else on the page has text) or
+    ``MINOR`` (if it has most of the page's text).
+    """
+    if name in FURNITURE:
+        return NEVER
+    kinds = [MINOR] if name == "form" else []
+    for values in NAMED.findall(rest):
+        for token in "".join(values).lower().split():
+            words = set(re.split(r"[^a-z]+", token)) - PARTS - {""}
+            if words <= ADVERTS | COMMENTS | OTHERS:
+                kinds += [NEVER] if words & ADVERTS else [ALONE] if words & COMMENTS else [MINOR] if words else []
+            elif words & (ADVERTS | COMMENTS | OTHERS) and not words & AROUND:
+                kinds.append(MINOR)
+    return min(kinds, default=0)
 
 
 def page_lines(page: str) -> list[tuple[str, int]]:
     """Text and weight of each block of a page, in order.
 
-    The weight counts the characters outside links. Furniture is one line
-    without text; if the page marks an article, so is all outside of it.
+    The weight counts the characters outside links. Furniture has no text; if
+    the page marks an article, nor has all outside of it.
     """
-    lines: list[tuple[str, int, bool]] = []  # text, weight, inside the marked article
+    lines: list[tuple[str, int, int, bool]] = []  # text, weight, furniture around it, inside a marked article
+    furniture = [(0, 0, "")]  # kind, furniture around it, element; the first is the page
+    # Open blocks: name, furniture, inside a marked article, whether a link was open before.
+    opened: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]
+    names: Counter[str] = Counter()
     parts: list[str] = []
-    weight = main = links = depth = 0
-    skipped = ""  # the furniture element that is open
+    weight = links = at = 0
 
     def close() -> None:
         nonlocal weight
         if text := " ".join("".join(parts).split()):
-            lines.append((text, weight, main > 0))
+            lines.append((text, weight, *opened[-1][1:3]))
         parts.clear()
         weight = 0
 
-    at = 0
+    def leave() -> None:
+        nonlocal links
+        name, inside, _, before = opened.pop()
+        names[name] -= 1
+        if inside != opened[-1][1]:
+            links = before
+
     for tag in MARKUP.finditer(page):
-        if not skipped and tag.start() > at:
+        if tag.start() > at:
             text = html.unescape(page[at : tag.start()])
             parts.append(text)
             weight += 0 if links else len(text.strip())
         at = tag.end()
-        name, ends = (tag["name"] or "").lower(), bool(tag["end"])
-        if skipped and not (name in MAIN and not ends and not main):
-            if name == skipped and not tag["rest"].endswith("/"):
-                depth += -1 if ends else 1
-                if not depth:
-                    skipped = ""
-            continue
-        skipped = ""
+        name, ends, rest = (tag["name"] or "").lower(), bool(tag["end"]), tag["rest"] or ""
+        before = links
         if name == "a":
             links = 0 if ends else 1
-        if not name or name in INLINE and not FURNITURE_NAMES.search(tag["rest"]):
+        if not name:
+            continue
+        kind = 0 if ends or name in VOID or name in ("html", "body") else furniture_kind(name, rest)
+        if name in INLINE and not kind and not names[name] and opened[-1][0] not in INLINE:
             continue
-        close()
-        if name in MAIN:
-            main = max(0, main + (-1 if ends else 1))
-        elif not ends and name not in VOID and name not in ("html", "body"):
-            if name in FURNITURE or name == "header" and not main or FURNITURE_NAMES.search(tag["rest"]):
-                skipped, depth = name, 1
-                if not main:
-                    lines.append(("", 0, False))
-    if not skipped:
-        text = html.unescape(page[at:])
-        parts.append(text)
-        weight += len(text.strip())
+        if name not in INLINE or kind or ends and opened[-1][0] == name:
+            close()
+        if ends:
+            while names[name]:
+                last = opened[-1][0]
+                leave()
+                if last == name:
+                    break
+        elif name not in VOID:
+            if opened[-1][0] == "p" and name not in INLINE or opened[-1][0] == name == "li":
+                leave()  # their end tags may be left out
+            _, inside, marked, _ = opened[-1]
+            if name == "header" and marked:
+                kind = furniture_kind("", rest)
+            if name in MAIN and not kind:
+                # A menu or header that holds an article was never closed.
+                inside = 0 if name == "main" or furniture[inside][2] in ("nav", "header") else inside
+                marked = True
+            elif kind:
+                furniture.append((kind, inside, name))
+                inside = len(furniture) - 1
+            opened.append((name, inside, marked, before))
+            names[name] += 1
+    text = html.unescape(page[at:])
+    parts.append(text)
+    weight += 0 if links else len(text.strip())
     close()
-    marked = any(inside and text for text, _, inside in lines)
-    return [(text, w) if inside or not marked else ("", 0) for text, w, inside in lines]
+    skipped = skipped_furniture(furniture, lines)
+    marked = any(inside and not skipped[k] for _, _, k, inside in lines)
+    return [("", 0) if skipped[k] or marked and not inside else (text, w) for text, w, k, inside in lines]
+
+
+def skipped_furniture(furniture: list[tuple[int, int, str]], lines: list[tuple[str, int, int, bool]]) -> list[bool]:
+    """Whether each piece of ``furniture`` is left out, by its kind and its part of the page's text."""
+    never, readers = [False], [False]
+    for kind, around, _ in furniture[1:]:
+        never.append(never[around] or kind == NEVER)
+        readers.append(readers[around] or kind == ALONE)
+    alone = not any(weight for _, weight, k, _ in lines if not never[k] and not readers[k])
+    skipped = [n or r and not alone for n, r in zip(never, readers)]
+    held = [0] * len(furniture)
+    for _, weight, k, _ in lines:
+        held[k] += 0 if skipped[k] else weight
+    for k in range(len(furniture) - 1, 0, -1):
+        held[furniture[k][1]] += held[k]
+    for k, (kind, around, _) in enumerate(furniture[1:], 1):
+        skipped[k] = skipped[k] or skipped[around] or kind == MINOR and 2 * held[k] <= held[0]
+    return skipped
 
 
 def main_text(page: str | None, window: int = 3, share: float = 0.2) -> str:

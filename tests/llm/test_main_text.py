@@ -23,6 +23,26 @@ def test_article_without_furniture(page):
     assert main_text(page) == TEXT
 
 
+STORY = "<p>" + "A long sentence of the story. " * 20 + "</p>"
+COMMENTS = "".join(f"<article class='comment'><p>{'Reader number %d agrees. ' % i * 20}</p></article>" for i in range(5))
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class='layout has-sidebar'>{STORY}<div class='sidebar'>More</div></div>",
+        f"<form id='form1'><div class='widget'>{STORY}</div><div class='site-footer'>Terms</div></form>",
+        f"<div>{STORY}</div><section class='comments'>{COMMENTS}</section>",
+        f"<div>{STORY}</div><section id='comments'>{COMMENTS.replace(' class=', ' data-class=')}</section>",
+        f"<div class='right-sidebar'>{STORY}</div>{COMMENTS}",
+        f"<div>{STORY}</div><aside><article><p>Another story</p></article></aside>",
+        f"<nav><a href='/'>Home</a><article>{STORY}</article>",
+    ],
+)
+def test_stories_in_containers_and_beside_comments(page):
+    assert main_text(page) == STORY[3:-5]
+
+
 def test_white_space_and_inline_markup():
     assert main_text("<p>one\n  <b>tw</b>o&nbsp;three<br>four</p>") == "one two three four"
 
