@@ -69,8 +69,8 @@ def furniture_kind(name: str, rest: str) -> int:
 def page_lines(page: str) -> list[tuple[str, int]]:
     """Text and weight of each block of a page, in order.
 
-    The weight counts the characters outside links. Furniture has no text; if
-    the page marks an article, nor has all outside of it.
+    The weight counts the characters outside links. Furniture is left out; if
+    the page marks an article, so is all outside of it.
     """
     lines: list[tuple[str, int, int, bool]] = []  # text, weight, furniture around it, inside a marked article
     furniture = [(0, 0, "")]  # kind, furniture around it, element; the first is the page
@@ -138,7 +138,7 @@ def page_lines(page: str) -> list[tuple[str, int]]:
     close()
     skipped = skipped_furniture(furniture, lines)
     marked = any(inside and not skipped[k] for _, _, k, inside in lines)
-    return [("", 0) if skipped[k] or marked and not inside else (text, w) for text, w, k, inside in lines]
+    return [(text, w) for text, w, k, inside in lines if not skipped[k] and (inside or not marked)]
 
 
 def skipped_furniture(furniture: list[tuple[int, int, str]], lines: list[tuple[str, int, int, bool]]) -> list[bool]:
@@ -159,29 +159,31 @@ def skipped_furniture(furniture: list[tuple[int, int, str]], lines: list[tuple[s
     return skipped
 
 
-def main_text(page: str | None, window: int = 3, share: float = 0.2) -> str:
+def main_text(page: str | None, window: int = 3, share: float = 0.2, surge: int = 80) -> str:
     """The text between surge and dive; empty for a null page or one without text.
 
     A stretch starts at the first line with weight after ``window`` lines without
-    any (or one piece of furniture) and lasts until the next such gap. The
-    heaviest stretch stays, and any other with at least ``share`` of its weight.
+    any and lasts until the next such gap. It is a surge if it weighs ``surge``
+    characters or ``share`` of the heaviest one. All stretches with weight stay
+    from the first surge to the last.
     """
     stretches: list[tuple[int, list[str]]] = []
     lines = page_lines(page or "")
     sums = [sum(w for _, w in lines[i : i + window]) for i in range(len(lines))]
     weight, kept = 0, []
     for (text, own), ahead in zip(lines, sums):
-        if not text or not ahead and not own:  # a dive: nothing in this line and the next ones
-            if kept:
+        if not ahead:  # a dive: nothing in this line and the next ones
+            if weight:
                 stretches.append((weight, kept))
             weight, kept = 0, []
         else:
             kept.append(text)
             weight += own
-    if kept:
+    if weight:
         stretches.append((weight, kept))
-    most = max((w for w, _ in stretches), default=0)
-    return " ".join(text for w, texts in stretches if w and w >= share * most for text in texts)
+    least = min(surge, share * max((w for w, _ in stretches), default=0))
+    surges = [i for i, (w, _) in enumerate(stretches) if w >= least]
+    return " ".join(text for _, texts in stretches[surges[0] : surges[-1] + 1] for text in texts) if surges else ""
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -43,6 +43,13 @@ def test_stories_in_containers_and_beside_comments(page):
     assert main_text(page) == STORY[3:-5]
 
 
+@pytest.mark.parametrize("between", ["<div class='ad'>Buy</div>", "<aside>Buy</aside>" * 4, "<p><a href='/x'>Buy</a></p>" * 4])
+def test_short_openings_and_ends_stay_with_long_stories(between):
+    opening, end = "An opening paragraph. " * 14, "The last paragraph. " * 5
+    page = f"<div><p>{opening}</p>{between}{STORY * 10}{between}<p>{end}</p></div>"
+    assert main_text(page).replace("Buy ", "") == " ".join([opening.strip(), *[STORY[3:-5]] * 10, end.strip()])
+
+
 def test_white_space_and_inline_markup():
     assert main_text("<p>one\n  <b>tw</b>o&nbsp;three<br>four</p>") == "one two three four"
 
