@@ -102,31 +102,43 @@ def find_spans(texts: DataFrame) -> DataFrame:
 def confident_contexts(
     seen: DataFrame, rounds: int = 3, min_values: int = 5, min_score: float = 0.8
 ) -> DataFrame:
-    """context, kind, score of the contexts in which nearly all identifiers are of one kind.
+    """context, kind, score of the contexts in which the known identifiers are nearly all of one kind.
 
     ``seen`` has one row (context, value, kind) per match; kind ``token`` is
-    still unknown. A context scores the mean of its values: 1 for a seed, and for
-    an unknown value the mean of the other contexts that it was seen in. Each of
-    the ``rounds`` passes scores on along the graph. A context needs
-    ``min_values`` different seeds.
+    still unknown. A context scores the share of its values of one kind among
+    those that speak for or against it. Against it speak known values of other
+    kinds, and unknown ones that stand in more contexts without that kind than
+    with it; other unknown values say nothing. A context needs ``min_values``
+    different known values. Unknown values of confident contexts are known in the
+    next of the ``rounds`` passes.
     """
-    edges = seen.where("context != ''").groupBy("context", "value", "kind").agg(F.lit(1).alias("one")).drop("one")
-    seeds = edges.where("kind != 'token'")
-    seeded = seeds.groupBy("context", "kind").agg(F.count("*").alias("n_seeds")).where(F.col("n_seeds") >= min_values)
-    # Unknown values in the contexts of each kind, at first with score 0.
-    total = edges.groupBy("context").agg(F.count("*").alias("n_values"))
-    contexts = checkpointed(seeded.join(total, "context"))
-    unknown = checkpointed(edges.where("kind = 'token'").select("context", "value").join(contexts.select("context", "kind"), "context"))
-    scored = contexts.withColumn("score", F.col("n_seeds") / F.col("n_values"))
-    for _ in range(rounds if not unknown.isEmpty() else 0):
-        met = unknown.join(scored.select("context", "kind", "score"), ["context", "kind"])
-        values = met.groupBy("value", "kind").agg(F.sum("score").alias("all"), F.count("*").alias("n"))
-        others = F.when(F.col("n") > 1, (F.col("all") - F.col("score")) / (F.col("n") - 1)).otherwise(0.0)
-        gained = met.join(values, ["value", "kind"]).groupBy("context", "kind").agg(F.sum(others).alias("gained"))
-        mean = (F.col("n_seeds") + F.coalesce("gained", F.lit(0.0))) / F.col("n_values")
-        scored = checkpointed(contexts.join(gained, ["context", "kind"], "left").select(*contexts.columns, mean.alias("score")))
-    best_kind = F.max(F.struct("score", "kind")).alias("best")
-    return scored.where(F.col("score") >= min_score).groupBy("context").agg(best_kind).select("context", "best.kind", "best.score")
+    edges = checkpointed(seen.where("context != ''").select("context", "value", "kind").distinct())
+    tokens = edges.where("kind = 'token'").drop("kind")
+    spread = tokens.groupBy("value").agg(F.count("*").alias("n_contexts"))
+    known = seeds = edges.where("kind != 'token'")
+    learned = None
+    for _ in range(rounds):
+        counts = known.groupBy("context", "kind").agg(F.count("*").alias("n_known"))
+        totals = known.groupBy("context").agg(F.countDistinct("value").alias("n_all"))
+        counts = checkpointed(counts.join(totals, "context"))
+        unknown = tokens if learned is None else tokens.join(learned, "value", "left_anti")
+        met = unknown.join(counts.select("context", "kind"), "context")
+        near = met.groupBy("value", "kind").agg(F.count("*").alias("n_near")).join(spread, "value")
+        met = checkpointed(met.join(near, ["value", "kind"]).withColumn("against", F.expr("n_contexts > 2 * n_near")))
+        against = met.where("against").groupBy("context", "kind").agg(F.count("*").alias("n_against"))
+        score = F.col("n_known") / (F.col("n_all") + F.coalesce("n_against", F.lit(0)))
+        scored = counts.where(F.col("n_known") >= min_values).join(against, ["context", "kind"], "left")
+        scored = scored.select("context", "kind", score.alias("score")).where(F.col("score") >= min_score)
+        best = F.max(F.struct("score", "kind")).alias("best")
+        scored = checkpointed(scored.groupBy("context").agg(best).select("context", "best.kind", "best.score"))
+        found = met.where("NOT against").join(scored, ["context", "kind"])
+        found = found.groupBy("value").agg(F.max(F.struct("score", "kind")).getField("kind").alias("kind"))
+        found = checkpointed(found)
+        if found.isEmpty():
+            break
+        learned = found if learned is None else checkpointed(learned.unionByName(found))
+        known = seeds.unionByName(tokens.join(learned, "value").select("context", "value", "kind"))
+    return scored
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

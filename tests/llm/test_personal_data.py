@@ -62,5 +62,19 @@ def test_contexts_of_known_values_find_unknown_ones(documents):
     assert found[51] == []
 
 
+def test_unknown_identifiers_may_be_common_and_teach_further_contexts(documents):
+    cards = ["4111111111111111", "5500005555555559", "340000000000009", "30000000000004", "6011000000000004", "4012888888881881"]
+    texts = [f"text {i} paid with card {c} today" for i, c in enumerate(cards)]
+    members = [f"AB-12345{i:02}" for i in range(12)]
+    texts += [f"she paid with card {m} again" for m in members]
+    texts += [f"the member id {m} is old" for m in members[:8]] + ["the member id XY-7654321 is new"]
+    # Numbers that stand anywhere say that a context is not for identifiers only.
+    texts += [f"we mailed to {i}.a@b.example now" for i in range(6)]
+    texts += [f"{words} {n} now" for n in range(10000, 10005) for words in ("mailed to", "built in", "sum of", "up from")]
+    found = personal_data.find_personal_data(documents(list(enumerate(texts)))).collect()
+    extra = {x.value: x.kind for r in found for x in r.found if x.by_context}
+    assert extra == {m: "card" for m in [*members, "XY-7654321"]}
+
+
 def test_empty_table(documents):
     assert personal_data.find_personal_data(documents([])).count() == 0
