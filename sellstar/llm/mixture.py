@@ -19,6 +19,8 @@ from sellstar.llm.shared import WORD, checkpointed, file_based, rank_in_groups,
 
 # The dynamic programme starts once a remaining budget is below this many words.
 EXACT_BELOW = 1 << 15
+# Bits of memory that it may take to choose anew among documents already taken.
+MOST_BITS = 1 << 31
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -60,6 +62,8 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int) ->
 
     ``sizes`` are distinct and positive, ``counts`` how many documents have each.
     """
+    unit = int(np.gcd.reduce(sizes))
+    sizes, budget = sizes // unit, int(budget) // unit
     total = int((sizes * counts).sum())
     if budget >= total:
         return counts.copy()
@@ -77,6 +81,26 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int) ->
     if left < EXACT_BELOW:
         for i, n in _subset_sum(sizes, counts - taken, left, order):
             taken[i] += n
+            left -= n * int(sizes[i])
+    # Few long documents may leave a gap: give back more and more of them and choose again.
+    pool = EXACT_BELOW
+    while left and taken.any():
+        pool, trial, free = pool * 2, taken.copy(), left
+        for i in order:
+            back = min(int(trial[i]), max(0, -((free - pool) // int(sizes[i]))))
+            trial[i] -= back
+            free += back * int(sizes[i])
+        steps = np.ceil(np.log2(np.minimum(counts - trial, free // sizes) + 1)).sum()
+        if steps * free > MOST_BITS:
+            break
+        chosen = _subset_sum(sizes, counts - trial, free, order)
+        gap = free - sum(n * int(sizes[i]) for i, n in chosen)
+        if gap < left:
+            taken, left = trial.copy(), gap
+            for i, n in chosen:
+                taken[i] += n
+        if not trial.any():
+            break
     return taken
 
 

@@ -23,6 +23,12 @@ def test_subset_sum_is_exact():
     assert mixture.fit_budget(np.array([7, 11, 13]), np.array([2, 2, 2]), 31, 0).tolist() == [1, 1, 1]
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_few_long_documents_are_chosen_again_until_they_fit(seed):
+    sizes, counts = np.array([40_000, 50_001, 60_000]), np.array([1, 1, 1])
+    assert mixture.fit_budget(sizes, counts, 100_000, seed).tolist() == [1, 0, 1]
+
+
 def test_targets_stop_at_twice_a_source(spark):
     rows = [("a", 10), ("b", 100), (None, 100), ("c", 100)]
     found = mixture.source_targets(spark.createDataFrame(rows, "source string, source_size long"), (3, 1, 2), 1.5, 2)
