@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sellstar.llm import (
+    collocations,
     exact_dedup,
+    importance,
     language_mix,
+    license_scan,
     line_cleaning,
     line_overlap,
     main_text,
@@ -96,3 +99,23 @@ def quality_scores(spark: SparkSession, tables_dir: str, threshold: float = 0.7)
     scores = quality.score_quality(rows, quality.fit_quality(checkpointed(labelled)))
     predicted = (F.col("score") >= threshold).cast("int")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document names or grants by a notice."""
+    found = license_scan.scan_licenses(read_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id", "n_words", F.col("n_places").alias("n_base"), "first_word", "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
+    )
+
+
+def importance_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tenth of the documents whose words are closest to those of the benchmark, by rank."""
+    docs, target = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return importance.resample(docs, target).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def collocation_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language of the documents."""
+    return collocations.mine_collocations(read_table(spark, tables_dir, "documents"))
