@@ -1,31 +1,113 @@
 """Phrases whose words stand together more often than their parts suggest.
 
-Every task counts the words that follow each other in a trie over word numbers
-whose leaves are hash tables; a table that grows too large bursts into one table
-per next word. When a task's trie is full, whole subtrees leave it as sorted
-runs. Spark deals the runs by ranges of phrases, so that each partition holds
-whole subtrees, sorts them, and one pass over the sorted runs counts every
-phrase and all its beginnings. A range never depends on a single word or pair:
-phrases after a very frequent word are spread like all others.
+A first pass counts hashed word pairs, as no frequent phrase holds a rare pair.
+Then every task counts the words that follow each other, up to the next rare
+pair, in a trie over word numbers whose leaves are hash tables; a table that
+grows too large bursts into one table per next word. When a task's trie is full,
+whole subtrees leave it as sorted runs. Spark deals the runs by ranges of
+phrases, so that each partition holds whole subtrees, sorts them, and one pass
+over the sorted runs counts every phrase and all its beginnings. A range never
+depends on a single word or pair: phrases after a very frequent word are spread
+like all others.
 """
 
 from __future__ import annotations
 
-import itertools
-import re
+import string
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sellstar.llm.shared import checkpointed, stored
 
-PIECE_END = re.compile(rb"[.,;:!?\x0A-\x0D]")
-END = -1
+# The end of a piece, as a word of its own with number 0. No word holds one of the marks that end a piece.
+END = b"."
+ENDS = b".,;:!?\n\x0b\x0c\r"
+TO_LOWER = bytes.maketrans(string.ascii_uppercase.encode() + ENDS, string.ascii_lowercase.encode() + END * len(ENDS))
+CHUNK = 200_000
+# Size of the filter of frequent pairs as a power of two: 16 MB, whatever the number of pairs. A full filter lets rare
+# pairs through, which costs time but changes no count.
+FILTER_BITS = 27
+
+
+def word_chunks(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[tuple[str, list[bytes]]]:
+    """The words of all texts by lang, in chunks that repeat the last ``overlap`` words of the chunk before."""
+    held: dict[str, list[bytes]] = {}
+    for batch in batches:
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+            text, at = text.as_py().translate(TO_LOWER), 0
+            words = held.setdefault(lang, [])
+            while at < len(text):
+                # A very long text is taken in parts that end at a blank.
+                cut = text.find(b" ", at + 8 * CHUNK) + 1 or len(text)
+                words += text[at:cut].replace(END, b" . ").split()
+                at = cut
+                if len(words) > CHUNK:
+                    yield lang, words
+                    del words[:-overlap]
+            words.append(END)
+    for lang, words in held.items():
+        yield lang, words + [END] * overlap
+
+
+class WordNumbers(dict):
+    """Numbers of the words seen so far, in order, and their hashes."""
+
+    def __init__(self):
+        self.hashes: list[int] = []
+        self[END]
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        self.hashes.append(xxhash.xxh64_intdigest(word))
+        return number
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+
+
+def pair_keys(lang: str, ids: np.ndarray, hashes: list[int]) -> np.ndarray:
+    """A 64-bit hash of each word with the next one, by lang."""
+    own = np.array(hashes, np.uint64)[ids]
+    mixed = (own[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ own[1:] ^ np.uint64(xxhash.xxh64_intdigest(lang))
+    return mixed * np.uint64(0xC2B2AE3D27D4EB4F)
+
+
+def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
+    """A bit filter that holds every pair of words that occurs ``least`` times in ``texts`` (lang, text)."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, found, size = WordNumbers(), [], 0
+
+        def counted() -> pa.RecordBatch:
+            keys, n = np.unique(np.concatenate(found), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+
+        for lang, words in word_chunks(batches, 1):
+            ids = numbers.of(words)
+            found.append(pair_keys(lang, ids, numbers.hashes)[(ids[:-1] > 0) & (ids[1:] > 0)])
+            size += len(found[-1])
+            if size > 10 * CHUNK:
+                yield counted()
+                found, size = [], 0
+            if len(numbers) > 2 * CHUNK:
+                numbers = WordNumbers()
+        if found:
+            yield counted()
+
+    pairs = texts.mapInArrow(task, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    places = pairs.select(F.shiftrightunsigned("key", 64 - FILTER_BITS).alias("place"))
+    bits = places.groupBy(F.shiftright("place", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(place & 63)))").alias("bits"))
+    bits, pair_filter = bits.toArrow(), np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    pair_filter[bits["at"].to_numpy()] = bits["bits"].to_numpy()
+    return pair_filter
 
 
 class Node(dict):
@@ -33,24 +115,20 @@ class Node(dict):
 
 
 class PhraseTrie:
-    """Counts of windows of ``longest`` words; a window at the end of a piece is shorter.
-
-    At most ``room`` different windows and as many different words are held at a
-    time, and a hash table of over ``burst`` windows becomes a node.
-    """
+    """Counts of windows of up to ``longest`` words. A hash table of over ``burst`` windows becomes a node."""
 
-    def __init__(self, longest: int, room: int, burst: int = 4096):
-        self.longest, self.room, self.burst = longest, room, burst
+    def __init__(self, longest: int, burst: int = 4096):
+        self.longest, self.burst = longest, burst
+        self.numbers = WordNumbers()
         self.roots: dict[str, Node] = {}
-        self.numbers: dict[bytes, int] = {}
         self.size = 0
 
-    def add(self, lang: str, words: list[bytes], starts: int) -> None:
-        """Count the windows that begin at the first ``starts`` of ``words``."""
-        root, numbers = self.roots.setdefault(lang, Node()), self.numbers
-        ids = [numbers.setdefault(word, len(numbers)) for word in words]
-        ids += [END] * (self.longest - 1)
-        for window in itertools.islice(zip(*(ids[k:] for k in range(self.longest))), starts):
+    def add(self, lang: str, ids: np.ndarray, lengths: np.ndarray) -> None:
+        """Count the window that begins at each of the first ``ids`` and has the given length (0: none)."""
+        starts = lengths.nonzero()[0]
+        columns = [np.where(lengths[starts] > k, ids[starts + k], 0).tolist() for k in range(self.longest)]
+        root = self.roots.setdefault(lang, Node())
+        for window, n in Counter(zip(*columns)).items():
             parent, depth = root, 0
             table = root.get(window[0])
             while table.__class__ is Node:
@@ -59,34 +137,30 @@ class PhraseTrie:
             if table is None:
                 table = parent[window[depth]] = {}
             if window in table:
-                table[window] += 1
+                table[window] += n
                 continue
-            table[window] = 1
+            table[window] = n
             self.size += 1
             if len(table) > self.burst and depth + 1 < self.longest:
                 parent[window[depth]] = node = Node()
-                for known, n in table.items():
-                    node.setdefault(known[depth + 1], {})[known] = n
+                for known, m in table.items():
+                    node.setdefault(known[depth + 1], {})[known] = m
 
-    def is_full(self) -> bool:
-        return self.size > self.room or len(self.numbers) > self.room
-
-    def spill(self, everything: bool = False) -> Iterator[tuple[str, list[tuple[bytes, int]]]]:
-        """The sorted runs of the largest subtrees, until half of the room is free, or of all.
+    def spill(self, room: int = 0) -> Iterator[tuple[str, list[tuple[bytes, int]]]]:
+        """The sorted runs of whole subtrees, the largest first, until at most ``room`` windows are left.
 
         A phrase is written with a blank after each word, so that all phrases
         with the same beginning are neighbours in byte order.
         """
-        everything = everything or len(self.numbers) > self.room
-        words = list(self.numbers)
+        words = [word + b" " for word in self.numbers]
+        words[0] = b""
         sizes = [(count(tree), lang, first) for lang, root in self.roots.items() for first, tree in root.items()]
         for size, lang, first in sorted(sizes, reverse=True):
-            if not everything and self.size <= self.room // 2:
+            if self.size <= room:
                 return
             tree = self.roots[lang].pop(first)
             self.size -= size
-            yield lang, sorted((b"".join([words[i] + b" " for i in w if i != END]), n) for w, n in windows(tree))
-        self.numbers.clear()
+            yield lang, sorted((b"".join([words[i] for i in window]), n) for window, n in windows(tree))
 
 
 def windows(tree: dict) -> Iterator[tuple[tuple[int, ...], int]]:
@@ -101,39 +175,45 @@ def count(tree: dict) -> int:
     return sum(count(part) for part in tree.values()) if tree.__class__ is Node else len(tree)
 
 
-def sorted_runs(docs: DataFrame, longest: int, room: int) -> DataFrame:
-    """lang, phrase, n: how often each window of words occurs, as partial counts of each task."""
+def sorted_runs(texts: DataFrame, pair_filter: np.ndarray, longest: int, room: int) -> DataFrame:
+    """lang, phrase, n: how often each window of words occurs, as partial counts of each task.
+
+    A window ends before a pair that is not in ``pair_filter``. A task holds at
+    most about ``room`` different windows and as many different words.
+    """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = PhraseTrie(longest, room)
-
-        def spilled(everything: bool) -> Iterator[pa.RecordBatch]:
-            langs, phrases, counts = [], [], []
-            for lang, run in trie.spill(everything):
-                langs += [lang] * len(run)
-                phrases += [phrase for phrase, _ in run]
-                counts += [n for _, n in run]
-                if len(langs) > 50_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(langs), pa.array(phrases), pa.array(counts)], names)
-                    langs, phrases, counts = [], [], []
-            if langs:
-                yield pa.RecordBatch.from_arrays([pa.array(langs), pa.array(phrases), pa.array(counts)], names)
+        trie = PhraseTrie(longest)
+
+        def spilled(left: int) -> Iterator[pa.RecordBatch]:
+            rows: list[tuple[str, bytes, int]] = []
+            for lang, run in trie.spill(left):
+                rows += [(lang, phrase, n) for phrase, n in run]
+                if len(rows) > 50_000:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["lang", "phrase", "n"])
+                    rows = []
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["lang", "phrase", "n"])
+
+        for lang, words in word_chunks(batches, longest - 1):
+            ids = trie.numbers.of(words)
+            place = pair_keys(lang, ids, trie.numbers.hashes) >> np.uint64(64 - FILTER_BITS)
+            known = pair_filter[place >> np.uint64(6)] >> (place & np.uint64(63)).astype(np.int64) & 1
+            known *= (ids[:-1] > 0) & (ids[1:] > 0)
+            starts = len(ids) - longest + 1
+            longer = np.ones(starts, np.int64)
+            lengths = (ids[:starts] > 0).astype(np.int64)
+            for k in range(longest - 1):
+                longer *= known[k : k + starts]
+                lengths += longer
+            trie.add(lang, ids, lengths)
+            if len(trie.numbers) > room:
+                yield from spilled(0)
+                trie = PhraseTrie(longest)
+            elif trie.size > room:
+                yield from spilled(room // 2)
+        yield from spilled(0)
 
-        for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                for piece in PIECE_END.split(text.as_py().lower()):
-                    words = piece.split()
-                    # A very long piece is added in parts, so that the trie can be emptied in between.
-                    for k in range(0, len(words), room):
-                        trie.add(lang.as_py(), words[k : k + room + longest - 1], room)
-                        if trie.is_full():
-                            yield from spilled(False)
-        yield from spilled(True)
-
-    names = ["lang", "phrase", "n"]
-    texts = docs.select(
-        F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text")
-    )
     return texts.mapInArrow(task, "lang string, phrase binary, n long")
 
 
@@ -185,9 +265,13 @@ def count_phrases(docs: DataFrame, longest: int = 4, least: int = 30, room: int
 
     Phrases do not cross ``.,;:!?`` or line ends, and differ by more than the case
     of A to Z. Counts are per lang (null: ``und``); a null text has no words. The
-    phrase without words counts all words.
+    phrase without words counts all words. ``longest`` is 2 at least.
     """
-    found = merged_counts(stored(sorted_runs(docs, longest, room), "runs"), longest, least)
+    texts = docs.select(
+        F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text")
+    )
+    runs = stored(sorted_runs(texts, frequent_pairs(texts, least), longest, room), "runs")
+    found = merged_counts(runs, longest, least)
     return found.withColumn("phrase", F.expr("cast(substring(phrase, 1, greatest(length(phrase) - 1, 0)) as string)"))
 
 

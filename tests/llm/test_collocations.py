@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from sellstar.llm import collocations
@@ -49,7 +50,8 @@ def test_equals_the_definition(documents, seed):
     assert {tuple(r) for r in got.collect()} == plain(docs, 4, 5, 40)
 
 
-def test_spilled_and_burst_tries_count_the_same(documents):
+def test_spilled_and_burst_tries_count_the_same(documents, monkeypatch):
+    monkeypatch.setattr(collocations, "CHUNK", 10)
     docs = made_up_texts(3)
     got = collocations.count_phrases(documents(docs), longest=3, least=4, room=20).where("words > 0")
     expected = {(lang, " ".join(p), n) for lang, f in plain_counts(docs, 3).items() for p, n in f.items() if n >= 4}
@@ -57,13 +59,14 @@ def test_spilled_and_burst_tries_count_the_same(documents):
 
 
 def test_hash_tables_burst_and_whole_subtrees_are_spilled():
-    trie = collocations.PhraseTrie(longest=3, room=1000, burst=4)
-    words = [b"x", b"%d" % 0, b"x", b"1", b"x", b"2", b"x", b"3", b"x", b"4", b"x", b"5", b"x", b"0"]
-    trie.add("en", words, len(words))
-    trie.add("en", words, 1)
+    trie = collocations.PhraseTrie(longest=3, burst=4)
+    ids = trie.numbers.of([b"x", b"0", b"x", b"1", b"x", b"2", b"x", b"3", b"x", b"4", b"x", b"5", b"x", b"0", b".", b"."])
+    trie.add("en", ids, np.array([3, 1, 3, 1, 3, 1, 3, 1, 3, 1, 3, 0, 2, 0]))
+    trie.add("en", ids, np.array([3]))
     assert isinstance(trie.roots["en"][trie.numbers[b"x"]], collocations.Node)
-    run = next(trie.spill(everything=True))
-    assert run == ("en", sorted([(b"x 0 x ", 2), (b"x 0 ", 1)] + [(b"x %d x " % k, 1) for k in range(1, 6)]))
+    lang, run = next(trie.spill(room=5))
+    assert (lang, run) == ("en", sorted([(b"x 0 x ", 2), (b"x 0 ", 1)] + [(b"x %d x " % k, 1) for k in range(1, 6)]))
+    assert trie.size == 5 and sum(n for _, run in trie.spill() for _, n in run) == 5
 
 
 def test_odd_rows_and_an_empty_table(documents, odd):
