@@ -1,8 +1,8 @@
 """Phrases whose words stand together more often than their parts suggest.
 
-A first pass counts hashed word pairs, as no frequent phrase holds a rare pair.
+First passes count hashed runs of words, as no frequent phrase holds a rare run.
 Then every task counts the words that follow each other, up to the next rare
-pair, in a trie over word numbers whose leaves are hash tables; a table that
+run, in a trie over word numbers whose leaves are hash tables; a table that
 grows too large bursts into one table per next word. When a task's trie is full,
 whole subtrees leave it as sorted runs. Spark deals the runs by ranges of
 phrases, so that each partition holds whole subtrees, sorts them, and one pass
@@ -32,8 +32,8 @@ END = b"."
 ENDS = b".,;:!?\n\x0b\x0c\r"
 TO_LOWER = bytes.maketrans(string.ascii_uppercase.encode() + ENDS, string.ascii_lowercase.encode() + END * len(ENDS))
 CHUNK = 200_000
-# Size of the filter of frequent pairs as a power of two: 16 MB, whatever the number of pairs. A full filter lets rare
-# pairs through, which costs time but changes no count.
+# Size of a filter of frequent runs as a power of two: 16 MB, whatever their number. A full filter lets rare runs
+# through, which costs time but changes no count.
 FILTER_BITS = 27
 
 
@@ -73,15 +73,29 @@ class WordNumbers(dict):
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
-def pair_keys(lang: str, ids: np.ndarray, hashes: list[int]) -> np.ndarray:
-    """A 64-bit hash of each word with the next one, by lang."""
+def possible_runs(
+    lang: str, ids: np.ndarray, hashes: list[int], known: list[np.ndarray], longest: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 1, 2, ... ``longest`` words: a 64-bit key of the run from each place on, and whether it may be frequent.
+
+    That takes both parts without the outer words, and for two words on a place in
+    ``known``, as far as it holds a filter for that many words.
+    """
     own = np.array(hashes, np.uint64)[ids]
-    mixed = (own[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ own[1:] ^ np.uint64(xxhash.xxh64_intdigest(lang))
-    return mixed * np.uint64(0xC2B2AE3D27D4EB4F)
+    keys, possible = own ^ np.uint64(xxhash.xxh64_intdigest(lang)), ids > 0
+    yield keys, possible
+    for n in range(2, longest + 1):
+        keys = (keys[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ own[n - 1 :]) * np.uint64(0xC2B2AE3D27D4EB4F)
+        possible = possible[:-1] & possible[1:]
+        if n - 2 < len(known):
+            place = keys >> np.uint64(64 - FILTER_BITS)
+            possible &= (known[n - 2][place >> np.uint64(6)] >> (place & np.uint64(63)).astype(np.int64) & 1).astype(bool)
+        yield keys, possible
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """A bit filter that holds every pair of words that occurs ``least`` times in ``texts`` (lang, text)."""
+def frequent_runs(texts: DataFrame, known: list[np.ndarray], least: int) -> np.ndarray:
+    """A bit filter of the runs that occur ``least`` times in ``texts`` (lang, text), one word longer than ``known`` has."""
+    longest = len(known) + 2
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, found, size = WordNumbers(), [], 0
@@ -90,9 +104,9 @@ def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
             keys, n = np.unique(np.concatenate(found), return_counts=True)
             return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
-        for lang, words in word_chunks(batches, 1):
-            ids = numbers.of(words)
-            found.append(pair_keys(lang, ids, numbers.hashes)[(ids[:-1] > 0) & (ids[1:] > 0)])
+        for lang, words in word_chunks(batches, longest - 1):
+            *_, (keys, possible) = possible_runs(lang, numbers.of(words), numbers.hashes, known, longest)
+            found.append(keys[possible])
             size += len(found[-1])
             if size > 10 * CHUNK:
                 yield counted()
@@ -102,12 +116,12 @@ def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
         if found:
             yield counted()
 
-    pairs = texts.mapInArrow(task, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    places = pairs.select(F.shiftrightunsigned("key", 64 - FILTER_BITS).alias("place"))
+    runs = texts.mapInArrow(task, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    places = runs.select(F.shiftrightunsigned("key", 64 - FILTER_BITS).alias("place"))
     bits = places.groupBy(F.shiftright("place", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(place & 63)))").alias("bits"))
-    bits, pair_filter = bits.toArrow(), np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    pair_filter[bits["at"].to_numpy()] = bits["bits"].to_numpy()
-    return pair_filter
+    bits, run_filter = bits.toArrow(), np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    run_filter[bits["at"].to_numpy()] = bits["bits"].to_numpy()
+    return run_filter
 
 
 class Node(dict):
@@ -175,11 +189,11 @@ def count(tree: dict) -> int:
     return sum(count(part) for part in tree.values()) if tree.__class__ is Node else len(tree)
 
 
-def sorted_runs(texts: DataFrame, pair_filter: np.ndarray, longest: int, room: int) -> DataFrame:
+def sorted_runs(texts: DataFrame, known: list[np.ndarray], longest: int, room: int) -> DataFrame:
     """lang, phrase, n: how often each window of words occurs, as partial counts of each task.
 
-    A window ends before a pair that is not in ``pair_filter``. A task holds at
-    most about ``room`` different windows and as many different words.
+    A window ends where the filters ``known`` show that it gets rare. A task holds
+    at most about ``room`` different windows and as many different words.
     """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,15 +211,10 @@ def sorted_runs(texts: DataFrame, pair_filter: np.ndarray, longest: int, room: i
 
         for lang, words in word_chunks(batches, longest - 1):
             ids = trie.numbers.of(words)
-            place = pair_keys(lang, ids, trie.numbers.hashes) >> np.uint64(64 - FILTER_BITS)
-            known = pair_filter[place >> np.uint64(6)] >> (place & np.uint64(63)).astype(np.int64) & 1
-            known *= (ids[:-1] > 0) & (ids[1:] > 0)
             starts = len(ids) - longest + 1
-            longer = np.ones(starts, np.int64)
-            lengths = (ids[:starts] > 0).astype(np.int64)
-            for k in range(longest - 1):
-                longer *= known[k : k + starts]
-                lengths += longer
+            lengths = np.zeros(starts, np.int64)
+            for _, possible in possible_runs(lang, ids, trie.numbers.hashes, known, longest):
+                lengths += possible[:starts]
             trie.add(lang, ids, lengths)
             if len(trie.numbers) > room:
                 yield from spilled(0)
@@ -270,7 +279,10 @@ def count_phrases(docs: DataFrame, longest: int = 4, least: int = 30, room: int
     texts = docs.select(
         F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text")
     )
-    runs = stored(sorted_runs(texts, frequent_pairs(texts, least), longest, room), "runs")
+    known: list[np.ndarray] = []
+    for _ in range(2, longest):
+        known.append(frequent_runs(texts, known, least))
+    runs = stored(sorted_runs(texts, known, longest, room), "runs")
     found = merged_counts(runs, longest, least)
     return found.withColumn("phrase", F.expr("cast(substring(phrase, 1, greatest(length(phrase) - 1, 0)) as string)"))
 
