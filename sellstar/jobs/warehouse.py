@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sellstar.jobs._inputs import Inputs
@@ -59,14 +61,15 @@ def enrichment_outcomes(spark: SparkSession, tables_dir: str, store: TableStore
 
 
 def company_tables(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Store the groups and companies with the accepted missing ones upserted; returns the stored companies."""
-    t, store = Inputs(spark, tables_dir), _store(spark, store, "companies")
+    """Store the groups and companies with the accepted missing ones upserted, in one commit; returns the companies."""
+    t, store = Inputs(spark, tables_dir), _store(spark, store, "companies").together(uuid.uuid4().hex)
     missing = dimensions.anti_missing_companies(t.silver, t.dim_company)
     enriched = registry.enrich_companies(registry.split_valid_tax_ids(missing), t.responses)
     batch = materialize(dimensions.accepted_batch(enriched))
     store.publish("dim_company_group", merge.upsert_company_group(t.dim_company_group, batch, DEFAULT_AS_OF))
     groups = store.read("dim_company_group", DIM_COMPANY_GROUP)
     store.publish("dim_company", merge.upsert_company(t.dim_company, groups, batch, DEFAULT_AS_OF))
+    store.commit()
     return store.read("dim_company", DIM_COMPANY)
 
 
@@ -86,16 +89,14 @@ def relinked_fact(spark: SparkSession, tables_dir: str, store: TableStore | None
 
 
 def repaired_companies(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Store fact, groups and companies with one id per company and a group for each; returns the companies.
-
-    The companies are stored last: until then, a repeated run finds the same ids to replace.
-    """
-    t, store = Inputs(spark, tables_dir), _store(spark, store, "repaired")
+    """Store fact, groups and companies with one id per company and a group for each, in one commit; returns the companies."""
+    t, store = Inputs(spark, tables_dir), _store(spark, store, "repaired").together(uuid.uuid4().hex)
     kept, replaced = corrections.merge_equal_companies(t.dim_company)
     companies, groups = corrections.give_groups(kept, t.dim_company_group, DEFAULT_AS_OF)
     store.publish("fact_sellout", corrections.redirect_companies(t.fact, replaced))
     store.publish("dim_company_group", groups)
     store.publish("dim_company", companies)
+    store.commit()
     return store.read("dim_company", DIM_COMPANY)
 
 
@@ -104,13 +105,14 @@ def fact_without_load(
 ) -> DataFrame:
     """Withdraw one load: store the report lines without it, and the fact that the other loads give.
 
-    The input tables stay as they are, so a stopped withdrawal is simply run again.
+    Both are committed at once. A stopped withdrawal leaves no trace for readers and is simply run again.
     """
-    t, store = Inputs(spark, tables_dir), _store(spark, store, "withdrawn")
+    t, store = Inputs(spark, tables_dir), _store(spark, store, "withdrawn").together(uuid.uuid4().hex)
     store.publish("sellout_raw", corrections.without_load(t.raw, load_date))
     silver = build_silver(store.read("sellout_raw", RAW), t.excluded)
     gold = build_gold(silver, t.dim_company, t.dim_product, t.dim_distributor)
     store.publish("fact_sellout", merge.merge_fact_incremental(corrections.without_load(t.fact, load_date), gold))
+    store.commit()
     return store.read("fact_sellout", GOLD)
 
 

@@ -30,6 +30,14 @@ def merge_fact_incremental(target: DataFrame, batch: DataFrame, key: str = "busi
     return kept.select(*GOLD_COLUMNS).unionByName(batch.select(*GOLD_COLUMNS))
 
 
+def changed_rows(target: DataFrame, batch: DataFrame, key: str = "business_key") -> DataFrame:
+    """The rows of ``batch`` whose merge changes ``target``: new keys, other values, or keys held several times."""
+    values = F.struct(*[c for c in GOLD_COLUMNS if c != key])
+    held = target.groupBy(key).agg(F.count("*").alias("_n"), F.max(values).alias("_old"))
+    same = F.coalesce((F.col("_n") == 1) & values.eqNullSafe(F.col("_old")), F.lit(False))
+    return batch.join(held, key, "left").where(~same).select(*GOLD_COLUMNS)
+
+
 def assign_sequential_ids(
     keys: DataFrame, key: str, id_col: str, base=None, ranges: int = ID_RANGES
 ) -> DataFrame:

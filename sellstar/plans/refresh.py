@@ -11,13 +11,18 @@ and publishing its result as a new table version (``sources.store``):
                   enrich them (accepted companies, their activities, rejected and invalid ids are kept as tables),
                   then upsert the company groups and the companies
 5. ``gold``       build the keyed fact with the updated dimensions
-6. ``merge``      merge it into ``fact_sellout``
+6. ``merge``      merge what changed into ``fact_sellout``, whose other buckets stay untouched
+
+All tables of a run are committed at once, after its last step: until then,
+others read the state before the run, never new lines beside an old fact. Only
+the registry's answers are stored at once, so that no id is looked up twice.
 
 Every step is deterministic given its inputs and parameters, and repeating a
 step on its own output changes nothing (landing skips landed pairs, backfills
 find nothing missing, merging a batch twice equals merging it once). A stopped
 run therefore resumes by running again: a journal skips finished steps, and a
-step that died mid-write left only an unpublished folder readers ignore.
+step that died mid-write left only an unpublished folder readers ignore. If
+other work was committed in between, the run starts anew from that state.
 """
 
 from __future__ import annotations
@@ -46,6 +51,7 @@ from sellstar.schemas import (
     SILVER,
 )
 from sellstar.sources import landing
+from sellstar.sources.buckets import merge_into_buckets
 from sellstar.sources.store import TableStore
 from sellstar.sources.tables import materialize
 
@@ -130,7 +136,7 @@ def run_step(
         marked = spark.read.parquet(found)
         if lookup is not None:
             ids = marked.where("is_valid").select(F.col("cnpj").alias("request_cnpj"))
-            s.append("registry_responses", lookup(ids), token=run)
+            s.together(None).append("registry_responses", lookup(ids), token=run)
         for name, table in registry.enrichment_tables(marked, wh.responses()).items():
             s.publish(f"enrichment_{name}", table)
         enriched = registry.enrich_companies(marked, wh.responses())
@@ -144,7 +150,8 @@ def run_step(
         gold = build_gold(wh.silver(), wh.dim_company(), wh.dim_product(), wh.dim_distributor())
         s.publish("gold_batch", gold)
     elif step == "merge":
-        s.publish("fact_sellout", merge.merge_fact_incremental(wh.fact(), wh.gold_batch()))
+        changed = materialize(merge.changed_rows(wh.fact(), wh.gold_batch()))
+        merge_into_buckets(s, "fact_sellout", changed, "business_key", merge.merge_fact_incremental, GOLD)
     else:
         raise ValueError(f"unknown step {step!r}")
 
@@ -165,19 +172,23 @@ def refresh_warehouse(
     already in ``registry_responses`` count.
 
     ``stop_after`` ends the run after the named step, as an operator would
-    when running the steps one at a time; running again resumes it. A finished
+    when running the steps one at a time; running again resumes it, and commits it at the end. A finished
     run is done again in full only under a new name in ``repeat``.
     """
     files = landing.list_landing_files(spark, landing_root, params.prefix)
     run = params.run_key(landing.fingerprint(files) + repeat)
-    wh = Warehouse(store)
-    for step in STEPS:
-        if not store.step_done(run, step):
-            run_step(spark, wh, step, landing_root, params, files, run, lookup)
-            store.mark_step_done(run, step)
-        if step == stop_after:
-            break
-    return wh.fact()
+    commits = store.commits()
+    if not any(name.startswith(run) for name in commits):
+        work = store.together(f"{run}{len(commits):08x}")
+        for step in STEPS:
+            if not store.step_done(work.group, step):
+                run_step(spark, Warehouse(work), step, landing_root, params, files, run, lookup)
+                store.mark_step_done(work.group, step)
+            if step == stop_after:
+                break
+        else:
+            work.commit()
+    return Warehouse(store).fact()
 
 
 def replay_load_dates(
@@ -208,4 +219,5 @@ def replay_load_dates(
         gold = build_gold(silver, lookups=lookups)
         current = work.read("fact_sellout", GOLD)
         work.publish("fact_sellout", merge.merge_fact_incremental(current, gold))
+        work.drop_replaced("fact_sellout")
     return work.read("fact_sellout", GOLD)

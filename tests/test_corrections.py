@@ -6,6 +6,7 @@ import datetime as dt
 from collections import Counter
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from sellstar import schemas
@@ -135,3 +136,22 @@ def test_catch_up_from_the_command_line_resumes(spark, tmp_path):
     assert summary == {
         "2024-01-08": (1, 1, 0, 0, 1, 0, 1), "2024-01-15": (2, 1, 0, 0, 1, 1, 2), "2024-01-22": (0, 0, 0, 0, 0, 0, 2),
     }
+
+
+def test_a_stopped_withdrawal_changes_neither_lines_nor_fact(spark, tmp_path):
+    class Stopped(Exception):
+        pass
+
+    class StoppingStore(TableStore):
+        def _write(self, df, table, kind, token=None):
+            if table == "fact_sellout" and self.group:
+                raise Stopped
+            return super()._write(df, table, kind, token)
+
+    root = str(tmp_path / "withdrawn")
+    with pytest.raises(Stopped):
+        warehouse.fact_without_load(spark, sf_dir("sf0.001"), store=StoppingStore(spark, root))
+    store = TableStore(spark, root)
+    assert not store.exists("sellout_raw") and not store.exists("fact_sellout")
+    fact = warehouse.fact_without_load(spark, sf_dir("sf0.001"), store=store)
+    assert store.exists("sellout_raw") and store.read("fact_sellout").count() == fact.count()

@@ -397,7 +397,7 @@ def test_replayed_micro_batch_changes_nothing(spark, inputs):
     after_two = spark_rows(store.read("fact_sellout", GOLD))
     merge_batch_into_fact(spark, store, second, batch_token("t", 1), *dims)
     assert spark_rows(store.read("fact_sellout", GOLD)) == after_two
-    assert store.read("silver_seen").count() == silver.count()
+    assert spark_rows(store.read("line_sums")) == spark_rows(facts.agg_repeated_lines(silver))
     assert after_two == spark_rows(merge.merge_fact_incremental(inputs.fact, inputs.gold))
 
 
