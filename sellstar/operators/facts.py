@@ -16,10 +16,12 @@ from sellstar.functions import ci
 from sellstar.operators.joins import (
     DEFAULT_BROADCAST_ROWS,
     Lookups,
+    is_broadcast,
     lookup,
     prepare_lookups,
 )
 from sellstar.schemas import AGGREGATED_COLUMNS, GOLD_COLUMNS
+from sellstar.sources.tables import materialize
 
 # Grouping columns compared exactly, and those compared CI-equal, when summing
 # repeated lines. Lines from different files or loads never add up.
@@ -86,14 +88,19 @@ def latest_per_business_key(aggregated: DataFrame) -> DataFrame:
 
 def attach_dimension_ids(lines: DataFrame, lookups: Lookups) -> DataFrame:
     """Add reseller, end-customer, product and distributor ids; never multiplies rows."""
+    if not all(map(is_broadcast, (lookups.company, lookups.product, lookups.distributor))):
+        lines = materialize(lines)  # read again to count frequent keys
     code = F.col("endcustomer_code")
-    out = lookup(lines, F.col("cnpj_revenda"), lookups.company, "_cnpj_id", "_ck", prepared=True)
+    out = lookup(lines, F.col("cnpj_revenda"), lookups.company, "_cnpj_id", "_ck", prepared=True, counted=lines)
     out = out.withColumnRenamed("_cnpj_id", "cnpj_id")
-    out = lookup(out, F.when(code != F.lit(""), code), lookups.company, "_cnpj_id", "_ck", prepared=True)
+    end_customer = F.when(code != F.lit(""), code)
+    out = lookup(out, end_customer, lookups.company, "_cnpj_id", "_ck", prepared=True, counted=lines)
     out = out.withColumnRenamed("_cnpj_id", "endcustomer_cnpj_id")
-    out = lookup(out, F.col("sku"), lookups.product, "_product_id", "_pk", prepared=True)
+    out = lookup(out, F.col("sku"), lookups.product, "_product_id", "_pk", prepared=True, counted=lines)
     out = out.withColumnRenamed("_product_id", "product_id")
-    out = lookup(out, F.col("distributor_name"), lookups.distributor, "_distributor_id", "_dk", prepared=True)
+    out = lookup(
+        out, F.col("distributor_name"), lookups.distributor, "_distributor_id", "_dk", prepared=True, counted=lines
+    )
     return out.withColumnRenamed("_distributor_id", "distributor_id")
 
 

@@ -6,11 +6,10 @@ or ids. Each lookup first reduces the dimension to one row per collated key
 
 Strategy: the reduced dimension is broadcast only after counting it against a
 row limit, so what is shipped to every executor has a proven size. Above the
-limit the join is a salted shuffle join: each fact row gets one of ``SALTS``
-salt values from a hash of the row, and each reduced-dimension row is repeated
-once per salt, so a hot key (one large reseller chain, say) is spread over
-``SALTS`` tasks instead of one. The repeated side is one row per key, far
-smaller than the fact it serves.
+limit the join is a shuffle join. Keys that hold many fact rows (one large
+reseller chain, say) are found by counting; there are at most ``FREQUENT_KEYS``
+of them, so their dimension rows are broadcast and their fact rows, like those
+without a key, are dealt by a hash of the row.
 """
 
 from __future__ import annotations
@@ -27,8 +26,8 @@ from sellstar.sources.tables import materialize
 # key and an id, well under 100 bytes, so this stays below about 200 MB.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
-# Salt values of a shuffle lookup: how many tasks one hot key is spread over.
-SALTS = 16
+# A key is frequent if it holds at least one fact row in so many; there are never more frequent keys than this.
+FREQUENT_KEYS = 1000
 
 
 def reduce_dimension(
@@ -90,11 +89,13 @@ def lookup(
     key_alias: str = "_k",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     prepared: bool = False,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join a reduced dimension on the collated fact key; adds ``value_alias``.
 
     ``prepared`` marks a dimension already reduced and size-checked
-    (``prepare_lookups``).
+    (``prepare_lookups``). Frequent keys of a shuffle join are counted in
+    ``counted``, rows with the same keys that cost less to compute.
 
     The collated key is projected as its own column first: a collation applied
     inside the join condition hides the equi-join from the planner.
@@ -105,21 +106,27 @@ def lookup(
     if is_broadcast(right):
         joined = left.join(right, left[probe] == right[key_alias], "left")
         return joined.drop(probe, key_alias)
-    return _salted_left_join(left, probe, right, key_alias)
-
-
-def _salted_left_join(left: DataFrame, probe: str, right: DataFrame, key: str) -> DataFrame:
-    salt = "_salt"
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns if c != probe])
-    salted_left = left.withColumn(salt, F.pmod(row_hash, F.lit(SALTS)).cast("int"))
-    salted_right = right.withColumn(
-        f"{salt}_r", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
-    )
-    cond = (salted_left[probe] == salted_right[key]) & (
-        salted_left[salt] == salted_right[f"{salt}_r"]
-    )
-    joined = salted_left.join(salted_right, cond, "left")
-    return joined.drop(probe, key, salt, f"{salt}_r")
+    return _spread_left_join(left, probe, right, key_alias, value_alias, frequent_keys(counted or fact, fact_key))
+
+
+def frequent_keys(lines: DataFrame, key: Column) -> DataFrame:
+    """The collated keys that hold at least one in ``FREQUENT_KEYS`` of ``lines``, as ``_frequent``."""
+    counts = lines.groupBy(ci(key).alias("_frequent")).agg(F.count("*").alias("_n"))
+    share = F.lit(FREQUENT_KEYS) * F.col("_n") >= F.lit(lines.count())
+    return materialize(counts.where(F.col("_frequent").isNotNull() & share).select("_frequent"))
+
+
+def _spread_left_join(left: DataFrame, probe: str, right: DataFrame, key: str, value: str, frequent: DataFrame) -> DataFrame:
+    known = frequent.join(right, frequent["_frequent"] == right[key], "left")
+    known = known.select("_frequent", F.col(value).alias("_known"), F.lit(True).alias("_is_known"))
+    columns = left.columns
+    marked = left.join(F.broadcast(known), left[probe] == known["_frequent"], "left")
+    # Rows that need no partner are dealt by a hash of their own and match nothing.
+    is_done = F.coalesce("_is_known", F.col(probe).isNull())
+    own = ci(F.xxhash64(*[c for c in columns if c != probe]).cast("string"))
+    marked = marked.withColumns({"_is_done": is_done, "_dealt_by": F.when(is_done, own).otherwise(F.col(probe))})
+    joined = marked.join(right, (marked["_dealt_by"] == right[key]) & ~marked["_is_done"], "left")
+    return joined.select(*[c for c in columns if c != probe], F.coalesce("_known", value).alias(value))
 
 
 def company_lookup(dim_company: DataFrame) -> DataFrame:

@@ -354,7 +354,7 @@ def test_landing_without_files_gives_no_rows(spark):
         assert landing.header_drift_report(spark, root, prefix).count() == 0
 
 
-def test_salted_lookup_spreads_a_hot_key_over_tasks(spark):
+def test_shuffle_lookup_spreads_a_hot_key_over_tasks(spark):
     from sellstar.operators import joins
     from sellstar.schemas import DIM_DISTRIBUTOR
 
@@ -370,7 +370,7 @@ def test_salted_lookup_spreads_a_hot_key_over_tasks(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         out = joins.join_distributor(lines, dim, max_broadcast_rows=0)
-        assert "SortMergeJoin" in _plan(out)
+        assert "SortMergeJoin" in _plan(out) and "Generate" not in _plan(out)  # no dimension row is repeated
         hot = out.where("distributor_name = 'HOT'").select(F.spark_partition_id().alias("p"))
         tasks = hot.groupBy("p").count().collect()
         rows = out.collect()
