@@ -16,13 +16,18 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# Comments, elements without readable text, and single tags.
+# Comments and single tags.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*+>"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|object|svg|math|select|button)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>",
     re.S | re.I,
 )
+# Elements without readable text. Only code goes on to the end of the page if its end tag is missing.
+CODE = ("script", "style")
+UNREAD = {
+    name: re.compile(rf"</{name}\s*+>", re.I)
+    for name in (*CODE, *"noscript template textarea title iframe object svg math select button".split())
+}
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
@@ -66,11 +71,26 @@ def furniture_kind(name: str, rest: str) -> int:
     return min(kinds, default=0)
 
 
+def tags(page: str) -> Iterator[tuple[int, int, re.Match]]:
+    """Start, end and match of all markup; an element without readable text is one piece, from its start to its end tag."""
+    at, unclosed = 0, set()
+    while tag := MARKUP.search(page, at):
+        at, name = tag.end(), (tag["name"] or "").lower()
+        if name in UNREAD and not tag["end"] and name not in unclosed and (name in CODE or not tag["rest"].endswith("/")):
+            if end := UNREAD[name].search(page, at):
+                at = end.end()
+            elif name in CODE:
+                at = len(page)
+            else:
+                unclosed.add(name)
+        yield tag.start(), at, tag
+
+
 def page_lines(page: str) -> list[tuple[str, int]]:
     """Text and weight of each block of a page, in order.
 
     The weight counts the characters outside links. Furniture is left out; if
-    the page marks an article, so is all outside of it.
+    the page marks an article, so is all outside of it, and links in it weigh like other text.
     """
     lines: list[tuple[str, int, int, bool]] = []  # text, weight, furniture around it, inside a marked article
     furniture = [(0, 0, "")]  # kind, furniture around it, element; the first is the page
@@ -94,17 +114,17 @@ def page_lines(page: str) -> list[tuple[str, int]]:
         if inside != opened[-1][1]:
             links = before
 
-    for tag in MARKUP.finditer(page):
-        if tag.start() > at:
-            text = html.unescape(page[at : tag.start()])
+    for start, end, tag in tags(page):
+        if start > at:
+            text = html.unescape(page[at:start])
             parts.append(text)
             weight += 0 if links else len(text.strip())
-        at = tag.end()
+        at = end
         name, ends, rest = (tag["name"] or "").lower(), bool(tag["end"]), tag["rest"] or ""
         before = links
         if name == "a":
             links = 0 if ends else 1
-        if not name:
+        if not name or name in UNREAD:
             continue
         kind = 0 if ends or name in VOID or name in ("html", "body") else furniture_kind(name, rest)
         if name in INLINE and not kind and not names[name] and opened[-1][0] not in INLINE:
@@ -138,7 +158,7 @@ def page_lines(page: str) -> list[tuple[str, int]]:
     close()
     skipped = skipped_furniture(furniture, lines)
     marked = any(inside and not skipped[k] for _, _, k, inside in lines)
-    return [(text, w) for text, w, k, inside in lines if not skipped[k] and (inside or not marked)]
+    return [(text, len(text) if marked else w) for text, w, k, inside in lines if not skipped[k] and (inside or not marked)]
 
 
 def skipped_furniture(furniture: list[tuple[int, int, str]], lines: list[tuple[str, int, int, bool]]) -> list[bool]:

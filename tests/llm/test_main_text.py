@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from sellstar.llm.main_text import extract_main_text, main_text
@@ -50,6 +52,39 @@ def test_short_openings_and_ends_stay_with_long_stories(between):
     assert main_text(page).replace("Buy ", "") == " ".join([opening.strip(), *[STORY[3:-5]] * 10, end.strip()])
 
 
+@pytest.mark.parametrize(
+    ("inside", "text"),
+    [
+        (f"<p>One.</p><svg class='icon'/>{STORY}", "One. " + STORY[3:-5]),
+        (f"<p>One.</p><button class=x>{STORY}<p>Two.</p>", f"One. {STORY[3:-5]} Two."),
+        (f"{STORY}<ul>{'<li><a href=/r>A reference</a></li>' * 5}</ul>{STORY}", f"{STORY[3:-5]}{' A reference' * 5} {STORY[3:-5]}"),
+        (f"{STORY}<figure><figcaption><a href=/r>A caption</a></figcaption></figure><p><a href=/s>Source</a></p>", f"{STORY[3:-5]} A caption Source"),
+        (f"<p>One.</p><svg><text>x</text></svg><script>var a = '<p>';</script>{STORY}", "One. " + STORY[3:-5]),
+    ],
+)
+def test_nothing_in_an_article_is_lost(inside, text):
+    assert main_text(f"<nav><a href=/>Home</a></nav><article>{inside}</article><footer>Terms</footer>") == text
+
+
+def test_generated_pages():
+    """Articles of random blocks, with furniture that does not belong to them, come out whole."""
+    rng = random.Random(7)
+    blocks = [
+        ("<p>{}</p>", 1), ("<h2>{}</h2>", 1), ("<blockquote><p>{}</p></blockquote>", 1), ("<p><a href='/x'>{}</a></p>", 1),
+        ("<ul><li>{}<li>{}</ul>", 2), ("<table><tr><td>{}</td><td>{}</td></tr></table>", 2), ("<p>{}<br>{}", 2),
+        ("<div class='ad'>Buy</div>", 0), ("<svg/>", 0), ("<button>Play</button>", 0), ("<!-- note --><img src='a>b'>", 0),
+        ("<aside>More</aside>", 0), ("<style>p {{ color: red }}</style>", 0),
+    ]
+    for _ in range(300):
+        inside, expected = [], []
+        for pattern, n in rng.choices(blocks, k=rng.randrange(1, 15)):
+            words = [" ".join(rng.choices(["word", "Ünicode", "a", "12.5"], k=rng.choice([1, 4, 60]))) for _ in range(n)]
+            inside.append(pattern.format(*words))
+            expected += words
+        page = f"<html><header><nav>Home</nav></header><article>{' '.join(inside)}</article><footer>Terms</footer></html>"
+        assert main_text(page) == " ".join(expected)
+
+
 def test_white_space_and_inline_markup():
     assert main_text("<p>one\n  <b>tw</b>o&nbsp;three<br>four</p>") == "one two three four"
 
