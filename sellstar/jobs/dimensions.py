@@ -197,3 +197,8 @@ def fetch_registry_batched(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct non-NULL keys the gap checks use: tax ids per role, and SKU classes."""
     return dimensions.distinct_keys(Inputs(spark, tables_dir).silver)
+
+
+def filter_non_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keys of the clean lines by role, without the missing ones: what the gap checks start from."""
+    return dimensions.non_null_keys(Inputs(spark, tables_dir).silver)

@@ -32,6 +32,13 @@ def distinct_skus(silver: DataFrame) -> DataFrame:
     )
 
 
+def non_null_keys(silver: DataFrame) -> DataFrame:
+    """``role, key``: the keys of every clean line that are not NULL, repeats and ``''`` included, in one scan."""
+    columns = {"reseller": "cnpj_revenda", "end_customer": "endcustomer_code", "product": "sku"}
+    keys = F.array(*[F.struct(F.lit(role).alias("role"), F.col(c).alias("key")) for role, c in columns.items()])
+    return silver.select(F.inline(keys)).where(F.col("key").isNotNull())
+
+
 def distinct_keys(silver: DataFrame) -> DataFrame:
     """Distinct non-NULL keys the gap checks use: tax ids per role, and SKU classes."""
     resellers = silver.select(F.lit("reseller").alias("role"), F.col("cnpj_revenda").alias("key"))

@@ -50,14 +50,14 @@ def fetch_registry_batched(
         for frame in frames:
             for start in range(0, len(frame), batch_size):
                 batch = frame.iloc[start:start + batch_size]
+                if done_since_pause >= per_partition:  # only while ids remain
+                    sleep(pause_seconds)
+                    done_since_pause = 0
                 bodies = list(fetch(batch))
                 yield pd.DataFrame(
                     {"request_cnpj": batch["request_cnpj"].astype(str).tolist(), "body": bodies}
                 )
                 done_since_pause += len(batch)
-                if done_since_pause >= per_partition:
-                    sleep(pause_seconds)
-                    done_since_pause = 0
 
     spread = ids.repartition(partitions, "request_cnpj")
     return spread.mapInPandas(run, RESPONSES)

@@ -458,3 +458,12 @@ def test_url_fetcher_answers_and_fails_per_id(spark):
     out = {r["request_cnpj"]: r["body"] for r in
            fetch_registry_batched(ids, fetch, partitions=2, pause_seconds=0.0).collect()}
     assert out == {"11222333000181": '{"status": "OK"}', "11444777000161": None}
+
+
+def test_missing_keys_are_dropped_but_empty_ones_stay(spark):
+    from sellstar.schemas import SILVER
+
+    rows = [{"cnpj_revenda": "", "endcustomer_code": None, "sku": "A"}, {"cnpj_revenda": "", "endcustomer_code": " ", "sku": None}]
+    keys = dimensions.non_null_keys(spark.createDataFrame(rows, SILVER))
+    expected = [("reseller", ""), ("reseller", ""), ("end_customer", " "), ("product", "A")]
+    assert Counter(tuple(r) for r in keys.collect()) == Counter(expected)
