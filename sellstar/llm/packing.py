@@ -97,17 +97,18 @@ def best_configuration(price: np.ndarray, capacity: int) -> dict[int, int]:
     return dict(found)
 
 
-def plan_sequences(counts: np.ndarray, capacity: int, rounds: int = 300) -> list[tuple[int, tuple[int, ...]]]:
-    """How to pack ``counts[length]`` pieces: (number of sequences, their lengths), all pieces used."""
+def plan_sequences(counts: np.ndarray, capacity: int) -> list[tuple[int, tuple[int, ...]]]:
+    """How to pack ``counts[length]`` pieces: (number of sequences, their lengths), all pieces used.
+
+    Each round of the program covers one length at least, or a 32nd of the table, so their number
+    depends on ``capacity``, not on the number of pieces.
+    """
     counts = counts.astype(np.int64)
     lengths = np.arange(capacity + 1)
     need, cover = counts.astype(float), np.zeros(capacity + 1)
     solution: dict[tuple[tuple[int, int], ...], float] = defaultdict(float)
     weight, bins = np.ones(capacity + 1), (lengths * counts).sum() / capacity
-    for _ in range(rounds):
-        behind = cover < need - 1e-9
-        if not behind.any():
-            break
+    while (behind := cover < need * (1 - 1e-12)).any():
         config = best_configuration(np.where(behind, weight * lengths, 0.0), capacity)
         # As much as one round may add, and never more pieces of a length than there are.
         step = min([max(1.0, bins / 32), *((need[x] - cover[x]) / n for x, n in config.items())])
@@ -123,9 +124,11 @@ def plan_sequences(counts: np.ndarray, capacity: int, rounds: int = 300) -> list
             plan.append((whole, tuple(x for x, n in config for _ in range(n))))
             for x, n in config:
                 left[x] -= n * whole
+    # The fractions that rounding leaves: less than one sequence for each configuration.
     plan += _best_fit(left, capacity)
-    # Rounding costs up to one sequence per configuration, which shows in small tables only.
-    return min(plan, _best_fit(counts, capacity), key=lambda p: sum(bins for bins, _ in p))
+    # A few lengths with many pieces each can end in a poor solution. Then best-fit packs them all.
+    plain = _best_fit(counts, capacity)
+    return plan if sum(n for n, _ in plan) <= 1.01 * sum(n for n, _ in plain) + 1 else plain
 
 
 def _best_fit(counts: np.ndarray, capacity: int) -> list[tuple[int, tuple[int, ...]]]:

@@ -20,7 +20,7 @@ def test_plan_uses_every_piece_once_and_few_sequences(table):
     for length, n in table.items():
         counts[length] = n
     used, bins = np.zeros(65, np.int64), 0
-    for n, content in packing.plan_sequences(counts, 64, rounds=50):
+    for n, content in packing.plan_sequences(counts, 64):
         assert n > 0 and sum(content) <= 64
         bins += n
         np.add.at(used, list(content), n)
@@ -32,6 +32,16 @@ def test_plan_uses_every_piece_once_and_few_sequences(table):
     assert bins <= 1.03 * len(free) + 1
 
 
+def test_the_program_plans_most_sequences(monkeypatch):
+    plain, left = packing._best_fit, []
+    monkeypatch.setattr(packing, "_best_fit", lambda counts, capacity: left.append(plain(counts, capacity)) or left[-1])
+    counts = np.random.default_rng(3).integers(0, 2000, 257)
+    counts[0] = 0
+    total = sum(n for n, _ in packing.plan_sequences(counts, 256))
+    rest, whole = (sum(n for n, _ in plan) for plan in left)
+    assert rest < 0.1 * total and total <= 1.01 * whole
+
+
 def test_best_configuration():
     price = np.zeros(11)
     price[[3, 4]] = [3.1, 4]
