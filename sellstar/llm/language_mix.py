@@ -8,6 +8,7 @@ raises the log-likelihood by more than a penalty.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,11 +24,16 @@ from sellstar.llm.shared import file_based, with_row_key
 # Hashed three-byte sequences; a power of two.
 SLOTS = 1 << 14
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+WORD_SIGN = re.compile(r"[^\W\d_]")
 # Bytes that separate words: all of ASCII but the letters.
 _SPACED = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
+def has_letter(text: str) -> bool:
+    """Whether ``text`` has a letter; number signs such as a half or a circled one are none."""
+    return any(sign[0].isalpha() for sign in WORD_SIGN.finditer(text))
+
+
 def sequences(text: str) -> np.ndarray:
     """Slot of each three-byte sequence of the lower-cased text, with non-letters as blanks."""
     raw = b" " + text.lower().encode("utf-8", "replace").translate(_SPACED) + b" "
@@ -45,13 +51,22 @@ class LanguageModel:
     chances: np.ndarray
 
     def mixture(self, text: str | None, penalty: float = 4.0, rounds: int = 30) -> dict[str, float]:
-        """Shares of the languages found in ``text``, adding up to 1; empty if it has no letter.
+        """Shares of the languages found in ``text``, adding up to 1; empty if it has no letter."""
+        return self.explain(text, penalty, rounds)[0]
+
+    @functools.cached_property
+    def typical(self) -> np.ndarray:
+        """Mean log-likelihood of a sequence in each language's own texts."""
+        return (self.chances * np.log(self.chances)).sum(axis=0)
+
+    def explain(self, text: str | None, penalty: float = 4.0, rounds: int = 30) -> tuple[dict[str, float], float]:
+        """The mixture of ``text``, and by how much it makes the mean sequence likelier than in the languages' own texts.
 
         ``penalty`` times the logarithm of the text's length is what a further
         language must add to the log-likelihood.
         """
-        if not text or not self.languages or not LETTER.search(text):
-            return {}
+        if not text or not self.languages or not has_letter(text):
+            return {}, 0.0
         counts = np.bincount(sequences(text), minlength=SLOTS)
         seen = counts.nonzero()[0]
         counts, chances = counts[seen].astype(float), self.chances[seen]
@@ -74,7 +89,8 @@ class LanguageModel:
             if fit - best <= price:
                 break
             chosen, shares, best = trial, part, fit
-        return {self.languages[i]: float(s) for i, s in zip(chosen, shares / shares.sum())}
+        shares = shares / shares.sum()
+        return {self.languages[i]: float(s) for i, s in zip(chosen, shares)}, float(best / total - self.typical[chosen] @ shares)
 
 
 def fit_languages(labelled: DataFrame) -> LanguageModel:
@@ -106,9 +122,11 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4.0) -> DataFrame:
-    """_file, _row, doc_id, lang_pred, score, languages, shares of every row of ``docs`` (doc_id, text).
+    """_file, _row, doc_id, lang_pred, score, languages, shares, fit of every row of ``docs`` (doc_id, text).
 
-    lang_pred is the language with the largest share and score that share. A
+    lang_pred is the language with the largest share and score that share. fit
+    tells how likely the text is in its languages: about 0 for usual texts, far
+    below for other languages and for letters at random. A
     text that is null or has no letter is ``und`` with score 0, as is every text
     if the model knows no language.
     """
@@ -116,7 +134,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.mixture(t.as_py(), penalty) for t in batch["text"]]
+            explained = [shared.value.explain(t.as_py(), penalty) for t in batch["text"]]
+            found = [shares for shares, _ in explained]
             top = [max(m, key=m.get) if m else UNDETERMINED for m in found]
             columns = [
                 batch["_file"],
@@ -126,15 +145,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4
                 pa.array([min(1.0, m.get(x, 0.0)) for m, x in zip(found, top)], pa.float64()),
                 pa.array([list(m) for m in found], pa.list_(pa.string())),
                 pa.array([list(m.values()) for m in found], pa.list_(pa.float64())),
+                pa.array([fit for _, fit in explained], pa.float64()),
             ]
             yield pa.RecordBatch.from_arrays(
-                columns, ["_file", "_row", "doc_id", "lang_pred", "score", "languages", "shares"]
+                columns, ["_file", "_row", "doc_id", "lang_pred", "score", "languages", "shares", "fit"]
             )
 
     texts = with_row_key(docs, {"doc_id": docs["doc_id"].cast("long"), "text": "text"})
     return texts.mapInArrow(
         task,
-        "_file long, _row long, doc_id long, lang_pred string, score double, languages array<string>, shares array<double>",
+        "_file long, _row long, doc_id long, lang_pred string, score double, languages array<string>, "
+        "shares array<double>, fit double",
     )
 
 
@@ -143,9 +164,13 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.pmod(F.crc32(doc_id.cast("string")), F.lit(folds)) == fold, F.lit(False))
 
 
-def drop_undetermined(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
-    """``docs`` without texts in no known language or in a mixture whose main share is below ``min_score``."""
+def drop_undetermined(docs: DataFrame, model: LanguageModel, min_score: float = 0.3, min_fit: float = -4.0) -> DataFrame:
+    """``docs`` without texts in no known language.
+
+    These have no letters, a main share below ``min_score``, or sequences whose
+    mean log-likelihood lies more than -``min_fit`` below that of the languages' own texts.
+    """
     docs = file_based(docs)
     found = identify_languages(docs, model)
-    lost = found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score))
-    return without_rows(docs, lost.select("_file", "_row"))
+    unknown = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score) | (F.col("fit") < min_fit)
+    return without_rows(docs, found.where(unknown).select("_file", "_row"))

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +24,17 @@ def test_single_and_mixed_texts(model):
     assert sum(mixed.values()) == pytest.approx(1)
 
 
+def test_texts_in_no_known_language_go(documents, model):
+    rng = random.Random(1)
+    rows = [
+        (1, ENGLISH, "en"), (2, GERMAN[:40], None), (3, "Погода на севере была холодной, и корабли ждали ветра", None),
+        (4, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=300)), "en"), (5, "½ ² ①", "en"), (6, ENGLISH + GERMAN, "de"),
+    ]
+    docs = documents(rows)
+    assert {r.doc_id for r in language_mix.drop_undetermined(docs, model).collect()} == {1, 2, 6}
+    assert [r.doc_id for r in language_mix.identify_languages(docs, model).where("lang_pred = 'und'").collect()] == [5]
+
+
 def test_odd_rows(documents, odd, model):
     docs = documents(odd)
     found = language_mix.identify_languages(docs, model).collect()
