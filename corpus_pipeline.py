@@ -1,4 +1,8 @@
-"""Prepare a text corpus for training: identify languages, remove copies, mix sources, pack sequences."""
+"""Prepare a text corpus for training: identify languages, remove copies, mix sources, pack sequences.
+
+Rows whose text is null or has no letter go in the first stage, repeated rows in
+the second. An empty table stays empty, and other columns are carried on.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,7 @@ from sellstar.sources.tables import table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents written mainly in one of the labelled languages."""
+    """Documents in the labelled languages: other languages, letters at random and texts without letters go."""
     return language_mix.drop_undetermined(docs, language_mix.fit_languages(docs))
 
 
