@@ -433,6 +433,20 @@ def test_jdbc_append_and_range_read_round_trip(spark):
     assert got == expected
 
 
+def test_jdbc_ranges_are_even_for_sparse_ids(spark):
+    from sellstar.sources import jdbc
+
+    # Made-up ids: most lie close together, a few very far away.
+    ids = [*range(1, 901), *(10**12 + i for i in range(100))]
+    url = f"jdbc:derby:{os.path.join(tempfile.mkdtemp(prefix='derby-'), 'db')};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    jdbc.append_table(spark.createDataFrame([(i,) for i in ids], "id bigint"), url, "T", props)
+    back = jdbc.read_table_in_ranges(spark, url, "T", "id", 5, props)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 5 and max(sizes) < 300
+    assert sorted(r[0] for r in back.collect()) == ids
+
+
 def test_landing_reads_quoted_line_breaks_when_asked(spark):
     root = tempfile.mkdtemp(prefix="landing-")
     std = ";".join(REPORT_COLUMNS)
