@@ -23,6 +23,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
+# A group's kept text is repeated once for so many copies when they are compared with it.
+COPIES_TOGETHER = 100
+
 
 def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
@@ -86,11 +89,16 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     latest_groups(spark, f"{work}/groups").write.parquet(f"{work}/latest")
     groups = spark.read.parquet(f"{work}/latest")
 
-    # Full texts of all hits against the text at the stored place.
-    hits = stored(texts.join(groups.where("group_size > 1"), "digest"), "hits")
+    # Full texts of all hits against the text at the stored place. The places of the hits are known first, so other
+    # texts are not shuffled, and a large group is split, with its kept text beside each part.
+    hits = light.select("digest", "_file", "_row").join(groups.where("group_size > 1"), "digest")
+    part = F.pmod(F.xxhash64("_file", "_row"), F.floor(F.col("group_size") / COPIES_TOGETHER) + 1).cast("int")
+    hits = stored(hits.withColumn("part", part), "hits")
+    hits = stored(texts.select("_file", "_row", "text").join(hits, ["_file", "_row"]), "texts")
     is_keeper = (F.col("keeper._file") == F.col("_file")) & (F.col("keeper._row") == F.col("_row"))
-    originals = hits.where(is_keeper).select("digest", F.col("text").alias("_kept_text"))
-    clashes = hits.join(originals, "digest").where(F.col("text") != F.col("_kept_text")).select("digest").distinct()
+    parts = F.explode(F.sequence(F.lit(0), F.floor(F.col("group_size") / COPIES_TOGETHER).cast("int"))).alias("part")
+    originals = hits.where(is_keeper).select("digest", F.col("text").alias("_kept_text"), parts)
+    clashes = hits.join(originals, ["digest", "part"]).where(F.col("text") != F.col("_kept_text")).select("digest").distinct()
     clashes = checkpointed(clashes)
     if clashes.isEmpty():
         return _verdicts(light.join(groups, "digest"))

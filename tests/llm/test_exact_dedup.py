@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import random
+from collections import defaultdict
+
 from pyspark.sql import functions as F
 
 from sellstar.llm import exact_dedup
@@ -30,6 +33,20 @@ def test_texts_that_share_a_digest_are_told_apart(documents):
     assert verdicts(found) == [(1, 3, 2, False), (2, 2, 1, True), (3, 3, 2, True), (4, 4, 1, True)]
 
 
+def test_verdicts_equal_plain_groups_also_for_large_ones(documents, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "COPIES_TOGETHER", 3)
+    rng = random.Random(2)
+    rows = [(i, rng.choice(["a", "a", "a", "ab", "b c", None, str(i)])) for i in range(150)]
+    groups = defaultdict(list)
+    for doc_id, text in rows:
+        groups[text or ""].append(doc_id)
+    expected = sorted(((i, max(ids), len(ids), i == max(ids)) for ids in groups.values() for i in ids), key=str)
+    assert verdicts(exact_dedup.exact_duplicates(documents(rows))) == expected
+    # Also when all texts share their first letter as digest.
+    found = exact_dedup.exact_duplicates(documents(rows), digest=lambda text: F.substring(text, 1, 1))
+    assert verdicts(found) == expected
+
+
 def test_state_goes_on_from_earlier_runs(spark, tmp_path):
     inbox, state, groups = (str(tmp_path / x) for x in ("inbox", "state", "groups"))
     schema = "digest string, doc_id long, _file long, _row long"
