@@ -78,34 +78,46 @@ def possible_runs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For 1, 2, ... ``longest`` words: a 64-bit key of the run from each place on, and whether it may be frequent.
 
-    That takes both parts without the outer words, and for two words on a place in
-    ``known``, as far as it holds a filter for that many words.
+    That takes both parts without the outer words, and a place in ``known``: its
+    first filter holds single words and pairs, each other one a word more.
     """
+
+    def holds(run_filter: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        place = keys * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(64 - FILTER_BITS)
+        return (run_filter[place >> np.uint64(6)] >> (place & np.uint64(63)).astype(np.int64) & 1).astype(bool)
+
     own = np.array(hashes, np.uint64)[ids]
     keys, possible = own ^ np.uint64(xxhash.xxh64_intdigest(lang)), ids > 0
+    if known:
+        possible &= holds(known[0], keys)
     yield keys, possible
     for n in range(2, longest + 1):
-        keys = (keys[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ own[n - 1 :]) * np.uint64(0xC2B2AE3D27D4EB4F)
+        keys = keys[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ own[n - 1 :]
         possible = possible[:-1] & possible[1:]
         if n - 2 < len(known):
-            place = keys >> np.uint64(64 - FILTER_BITS)
-            possible &= (known[n - 2][place >> np.uint64(6)] >> (place & np.uint64(63)).astype(np.int64) & 1).astype(bool)
+            possible &= holds(known[n - 2], keys)
         yield keys, possible
 
 
 def frequent_runs(texts: DataFrame, known: list[np.ndarray], least: int) -> np.ndarray:
-    """A bit filter of the runs that occur ``least`` times in ``texts`` (lang, text), one word longer than ``known`` has."""
+    """A bit filter of the runs that occur ``least`` times in ``texts`` (lang, text), one word longer than ``known`` has.
+
+    The first filter, of pairs, holds single words too.
+    """
     longest = len(known) + 2
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, found, size = WordNumbers(), [], 0
 
         def counted() -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate(found), return_counts=True)
+            keys, n = np.unique(np.concatenate(found) * np.uint64(0xC2B2AE3D27D4EB4F), return_counts=True)
             return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
         for lang, words in word_chunks(batches, longest - 1):
-            *_, (keys, possible) = possible_runs(lang, numbers.of(words), numbers.hashes, known, longest)
+            runs = list(possible_runs(lang, numbers.of(words), numbers.hashes, known, longest))
+            if not known:  # the last word comes again in the next chunk
+                found.append(runs[0][0][:-1][runs[0][1][:-1]])
+            keys, possible = runs[-1]
             found.append(keys[possible])
             size += len(found[-1])
             if size > 10 * CHUNK:
@@ -135,11 +147,20 @@ class PhraseTrie:
         self.longest, self.burst = longest, burst
         self.numbers = WordNumbers()
         self.roots: dict[str, Node] = {}
+        self.alone: dict[str, np.ndarray] = {}
         self.size = 0
 
     def add(self, lang: str, ids: np.ndarray, lengths: np.ndarray) -> None:
-        """Count the window that begins at each of the first ``ids`` and has the given length (0: none)."""
-        starts = lengths.nonzero()[0]
+        """Count the window that begins at each of the first ``ids`` and has the given length.
+
+        Windows of one word are counted by word number; number 0 stands for words in no window (length 0).
+        """
+        first = ids[: len(lengths)]
+        single = np.where(lengths == 1, first, 0)[(lengths < 2) & (first > 0)]
+        held = self.alone.get(lang, np.zeros(0, np.int64))
+        self.alone[lang] = np.bincount(single, minlength=len(held))
+        self.alone[lang][: len(held)] += held
+        starts = (lengths > 1).nonzero()[0]
         columns = [np.where(lengths[starts] > k, ids[starts + k], 0).tolist() for k in range(self.longest)]
         root = self.roots.setdefault(lang, Node())
         for window, n in Counter(zip(*columns)).items():
@@ -175,6 +196,10 @@ class PhraseTrie:
             tree = self.roots[lang].pop(first)
             self.size -= size
             yield lang, sorted((b"".join([words[i] for i in window]), n) for window, n in windows(tree))
+        if not room:
+            for lang, counts in self.alone.items():
+                yield lang, sorted((words[i], int(counts[i])) for i in counts.nonzero()[0])
+            self.alone.clear()
 
 
 def windows(tree: dict) -> Iterator[tuple[tuple[int, ...], int]]:

@@ -66,7 +66,8 @@ def test_hash_tables_burst_and_whole_subtrees_are_spilled():
     assert isinstance(trie.roots["en"][trie.numbers[b"x"]], collocations.Node)
     lang, run = next(trie.spill(room=5))
     assert (lang, run) == ("en", sorted([(b"x 0 x ", 2), (b"x 0 ", 1)] + [(b"x %d x " % k, 1) for k in range(1, 6)]))
-    assert trie.size == 5 and sum(n for _, run in trie.spill() for _, n in run) == 5
+    # Single words, and the number of those in no window, come last.
+    assert trie.size == 0 and list(trie.spill()) == [("en", [(b"", 2), *[(b"%d " % k, 1) for k in range(5)]])]
 
 
 def test_odd_rows_and_an_empty_table(documents, odd):
