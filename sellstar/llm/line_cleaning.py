@@ -1,6 +1,7 @@
 """Line-first cleaning: drop bad lines, then documents that lose too much of their text.
 
-Everything is a column expression, so texts never leave the JVM.
+Page furniture is learned, in any language: it is what many different pages of
+one source repeat. Only DataFrame functions are used, so texts never leave the JVM.
 """
 
 from __future__ import annotations
@@ -11,22 +12,47 @@ import operator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellstar.llm.shared import WORD
+from sellstar.llm.shared import WORD, checkpointed, stored
 
 # White space between words, and symbols that markup and broken encodings leave behind.
 BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 
-# Phrases of page furniture; a line of few words that has one is not part of the text.
-BOILERPLATE = (
-    "accept all cookies|all rights reserved|back to top|click here|cookie policy|enable javascript"
-    "|forgot your password|log in|privacy policy|read more|share this|sign up|skip to content"
-    "|subscribe to our|terms of use|terms and conditions"
-)
+# Any mark that can end a sentence or clause, in every script, but no comma, quote or bullet.
+# Thai, Lao and Khmer part sentences by blanks.
+SENTENCE_MARK = r"""[\p{Po}&&[^,،、'"&*/%#@\\·•]]|[\p{IsThai}\p{IsLao}\p{IsKhmer}]"""
+# Furniture comes in lines of at most so many words.
+FURNITURE_WORDS = 20
 
 
+def line_key(line: Column) -> Column:
+    """Hash of a line without the blanks around it."""
+    return F.xxhash64(F.btrim(line, F.lit(" \t\r")))
 
-def line_failures(line: Column, words: Column) -> dict[str, Column]:
+
+def learn_furniture(docs: DataFrame, min_pages: int = 10, min_share: float = 0.01) -> DataFrame:
+    """Keys of the short lines that recur across the pages of each source: source, furniture (array).
+
+    A line is furniture if at least ``min_pages`` pages of its source have it, and
+    ``min_share`` of them. Pages with the same longest line are copies of one
+    text and count once, so a text is no furniture for being copied. Documents
+    without a source form a source of their own.
+    """
+    lines = F.split(F.coalesce(docs["text"], F.lit("")), "\n")
+    longest = F.array_max(F.transform(lines, lambda x: F.struct(F.length(x).alias("size"), line_key(x).alias("key"))))
+    short = F.filter(lines, lambda x: F.regexp_count(x, F.lit(WORD)).between(1, FURNITURE_WORDS))
+    # The key null stands for the page itself, so one pass also counts the pages.
+    keys = F.concat(F.array(F.lit(None).cast("long")), F.array_distinct(F.transform(short, line_key)))
+    seen = docs.select(docs["source"], longest["key"].alias("page"), F.explode(keys).alias("line")).distinct()
+    counts = seen.groupBy("source", "line").agg(F.count("*").alias("n"))
+    counts = checkpointed(counts.where(F.col("line").isNull() | (F.col("n") >= min_pages)))
+    pages = counts.where("line IS NULL").select(F.col("source").alias("of"), F.col("n").alias("n_pages"))
+    shared = counts.where("line IS NOT NULL").join(pages, F.col("source").eqNullSafe(F.col("of")))
+    shared = shared.where(F.col("n") >= min_share * F.col("n_pages"))
+    return shared.groupBy("source").agg(F.collect_list("line").alias("furniture"))
+
+
+def line_failures(line: Column, words: Column, furniture: Column) -> dict[str, Column]:
     """Each rule's verdict on one line with so many words: true if the line fails it."""
     return {
         "no_words": words == 0,
@@ -35,8 +61,9 @@ def line_failures(line: Column, words: Column) -> dict[str, Column]:
         "symbols": F.regexp_count(line, F.lit(SYMBOLS + "+")) * 5 > words * 2,
         # A long line without any end of a sentence, or with one shout after the other.
         "punctuation": (words >= 20)
-        & (~line.rlike("[.?!:;…。]") | (F.regexp_count(line, F.lit(r"!(?=\s|$)")) * 2 > words)),
-        "boilerplate": (words <= 20) & F.lower(line).rlike(rf"\b(?:{BOILERPLATE})\b"),
+        & (~line.rlike(SENTENCE_MARK) | (F.regexp_count(line, F.lit(r"!(?=\s|$)")) * 2 > words)),
+        "boilerplate": (words <= FURNITURE_WORDS)
+        & F.coalesce(F.array_contains(furniture, line_key(line)), F.lit(False)),
     }
 
 
@@ -92,12 +119,14 @@ def repeated_words(text: Column, window: int = 3) -> Column:
     return named(words, lambda w: F.when(F.size(w) < window, F.lit(0).cast("long")).otherwise(covered(places(w))))
 
 
-def clean_lines(text: Column) -> Column:
+def clean_lines(text: Column, furniture: Column) -> Column:
     """The lines of a non-null text that pass every rule, joined again."""
 
     def passes(line: Column) -> Column:
         counted = F.array(F.regexp_count(line, F.lit(WORD)))  # once for all rules
-        return F.exists(counted, lambda words: ~functools.reduce(operator.or_, line_failures(line, words).values()))
+        return F.exists(
+            counted, lambda words: ~functools.reduce(operator.or_, line_failures(line, words, furniture).values())
+        )
 
     return F.array_join(F.filter(F.split(text, "\n"), passes), "\n")
 
@@ -105,16 +134,20 @@ def clean_lines(text: Column) -> Column:
 def clean_documents(
     docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, max_lost: float = 0.5
 ) -> DataFrame:
-    """``docs`` (doc_id, text) judged line by line, then as a whole; one row per row.
+    """``docs`` (doc_id, text, source) judged line by line, then as a whole; one row per row.
 
     Returns doc_id, the counts of ``text_measures``, base_failed (fewer than
     ``min_words`` words, or more than ``max_repeated`` of them repeated),
     clean_text, n_clean_words, kept (not base_failed, and the failed lines hold at
     most ``max_lost`` of the words). A null text counts as empty and fails.
     """
+    # Stored, so that Spark knows its size and broadcasts it only if it is small.
+    learned = stored(learn_furniture(docs), "furniture").withColumnRenamed("source", "of")
     text = F.coalesce(docs["text"], F.lit(""))
-    rows = docs.select(docs["doc_id"], text.alias("text"))
-    rows = rows.select("doc_id", clean_lines(F.col("text")).alias("clean_text"), *[c.alias(n) for n, c in text_measures(F.col("text")).items()])
+    rows = docs.select(docs["doc_id"], docs["source"], text.alias("text"))
+    rows = rows.join(learned, F.col("source").eqNullSafe(F.col("of")), "left")
+    measures = [measure.alias(name) for name, measure in text_measures(F.col("text")).items()]
+    rows = rows.select("doc_id", clean_lines(F.col("text"), F.col("furniture")).alias("clean_text"), *measures)
     base = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     rows = rows.withColumn("base_failed", base)
     rows = rows.withColumn("n_clean_words", F.regexp_count("clean_text", F.lit(WORD)).cast("long"))
