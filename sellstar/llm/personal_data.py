@@ -3,7 +3,8 @@
 Fixed expressions find e-mail and network addresses, card and phone numbers.
 These seeds teach which words stand before personal data: a graph of contexts
 and the values seen in them is scored in turns, and contexts of high confidence
-mark further identifiers that no expression describes. Only DataFrame functions
+reveal further identifiers that no expression describes, which are then marked
+wherever they stand. Only DataFrame functions
 are used, so texts never leave the JVM.
 """
 
@@ -101,8 +102,11 @@ def find_spans(texts: DataFrame) -> DataFrame:
 
 def confident_contexts(
     seen: DataFrame, rounds: int = 3, min_values: int = 5, min_score: float = 0.8
-) -> DataFrame:
-    """context, kind, score of the contexts in which the known identifiers are nearly all of one kind.
+) -> tuple[DataFrame, DataFrame]:
+    """The contexts in which the known identifiers are nearly all of one kind, and what they reveal.
+
+    The first result has context, kind and score, the second value and kind of the
+    unknown identifiers found in such contexts.
 
     ``seen`` has one row (context, value, kind) per match; kind ``token`` is
     still unknown. A context scores the share of its values of one kind among
@@ -138,7 +142,7 @@ def confident_contexts(
             break
         learned = found if learned is None else checkpointed(learned.unionByName(found))
         known = seeds.unionByName(tokens.join(learned, "value").select("context", "value", "kind"))
-    return scored
+    return scored, found if learned is None else learned
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -146,8 +150,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Returns _file, _row, doc_id and ``found``, an array of (start, kind, end,
     value, by_context) in order of start, then e-mail, ip, card, phone. Matches
-    of the fixed expressions always stay; those found by context never overlap
-    them. A null text counts as empty.
+    of the fixed expressions always stay; identifiers that a context gave away, there or
+    elsewhere, have by_context and never overlap them. A null text counts as empty.
     """
     docs = file_based(docs)
     rows = with_row_key(docs, {"doc_id": "doc_id", "text": "text"})
@@ -159,9 +163,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     next_start = F.min(F.when(base, F.col("start"))).over(doc.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     apart = F.coalesce(last_end <= F.col("start"), F.lit(True)) & F.coalesce(next_start >= F.col("end"), F.lit(True))
     spans = checkpointed(spans.withColumn("_apart", apart).where(base | F.col("_apart")).drop("_apart"))
-    contexts = confident_contexts(spans.select("context", "value", "kind"))
+    contexts, values = confident_contexts(spans.select("context", "value", "kind"))
     tokens = spans.where("kind = 'token'").drop("kind")
-    extra = tokens.join(contexts.select("context", "kind"), "context").withColumn("by_context", F.lit(True))
+    tokens = tokens.join(contexts.select("context", F.col("kind").alias("context_kind")), "context", "left")
+    tokens = tokens.join(values.select("value", F.col("kind").alias("value_kind")), "value", "left")
+    extra = tokens.withColumn("kind", F.coalesce("context_kind", "value_kind")).where("kind IS NOT NULL")
+    extra = extra.drop("context_kind", "value_kind").withColumn("by_context", F.lit(True))
     spans = spans.where(base).withColumn("by_context", F.lit(False)).unionByName(extra)
     place = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("place")
     item = F.struct("start", place, "end", "kind", "value", "by_context")

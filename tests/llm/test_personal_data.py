@@ -62,6 +62,14 @@ def test_contexts_of_known_values_find_unknown_ones(documents):
     assert found[51] == []
 
 
+def test_an_identifier_found_once_is_marked_everywhere(documents):
+    cards = ["4111111111111111", "5500005555555559", "340000000000009", "30000000000004", "6011000000000004", "4012888888881881"]
+    rows = [(i, f"text {i} paid with card {c} today") for i, c in enumerate(cards)]
+    rows += [(50, "she paid with card AB-1234567 again"), (51, "AB-1234567 came up, then CD-7654321")]
+    found = {r.doc_id: r.found for r in personal_data.find_personal_data(documents(rows)).collect()}
+    assert [(x.kind, x.start, x.end, x.by_context) for x in found[51]] == [("card", 0, 10, True)]
+
+
 def test_unknown_identifiers_may_be_common_and_teach_further_contexts(documents):
     cards = ["4111111111111111", "5500005555555559", "340000000000009", "30000000000004", "6011000000000004", "4012888888881881"]
     texts = [f"text {i} paid with card {c} today" for i, c in enumerate(cards)]
