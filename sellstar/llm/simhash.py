@@ -3,7 +3,9 @@
 The 64 bits are divided into parts of correlated bits. Two fingerprints that
 differ in at most ``k`` bits must agree up to ``t_i`` bits in some part ``i``
 whenever the thresholds ``t_i`` (-1: part not used) add up to ``k - parts + 1``.
-Dynamic programming picks the thresholds with the fewest expected candidates.
+Dynamic programming picks the thresholds with the fewest expected candidates, for
+each number of parts: few fingerprints need many short parts, with few probes,
+and many fingerprints need longer parts.
 Buckets of few fingerprints are compared pair by pair. Larger ones, where pairs
 would grow with the square, are linked through shared midpoints instead, which
 finds exactly the same components.
@@ -108,8 +110,8 @@ def expected_work(n: int, both: np.ndarray, part: list[int], t: int) -> float:
     return n * sum(1 for _ in itertools.combinations(part, t)) + n * n / 2 * chance.sum()
 
 
-def allocate_thresholds(cost: list[list[float]], total: int) -> list[int]:
-    """Thresholds -1, 0, 1, ... for each part that add up to ``total`` at the least cost.
+def allocate_thresholds(cost: list[list[float]], total: int) -> tuple[float, list[int]]:
+    """The least cost, and thresholds -1, 0, 1, ... for each part that add up to ``total`` at that cost.
 
     ``cost[i][t + 1]`` is the cost of threshold ``t`` in part ``i``.
     """
@@ -121,7 +123,18 @@ def allocate_thresholds(cost: list[list[float]], total: int) -> list[int]:
                 if so_far + t not in step or spent + c < step[so_far + t][0]:
                     step[so_far + t] = (spent + c, [*chosen, t])
         best = step
-    return best[total][1]
+    return best[total]
+
+
+def choose_probes(n: int, both: np.ndarray, max_bits: int) -> list[int]:
+    """The masks of the cheapest index over ``n`` fingerprints, with 1 to ``max_bits + 1`` parts."""
+    plans = []
+    for parts in range(1, max_bits + 2):
+        groups = correlated_parts(n, both, parts)
+        cost = [[expected_work(n, both, g, t) for t in range(-1, max_bits + 1)] for g in groups]
+        spent, thresholds = allocate_thresholds(cost, max_bits - parts + 1)
+        plans.append((spent, probe_masks(groups, thresholds)))
+    return min(plans)[1]
 
 
 def probe_masks(parts: list[list[int]], thresholds: list[int]) -> list[int]:
@@ -135,16 +148,13 @@ def probe_masks(parts: list[list[int]], thresholds: list[int]) -> list[int]:
     return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
 
 
-def near_links(fps: DataFrame, max_bits: int = 2, parts: int = 3, paired_bucket: int = PAIRED_BUCKET) -> DataFrame:
+def near_links(fps: DataFrame, max_bits: int = 2, paired_bucket: int = PAIRED_BUCKET) -> DataFrame:
     """Links a, b between distinct fingerprints ``fps`` (fp) that join all within ``max_bits`` bits.
 
     Their components are exactly those of all pairs within ``max_bits``; not
     every such pair gets its own link.
     """
-    n, both = bit_sums(fps)
-    groups = correlated_parts(n, both, parts)
-    cost = [[expected_work(n, both, g, t) for t in range(-1, max_bits + 1)] for g in groups]
-    masks = probe_masks(groups, allocate_thresholds(cost, max_bits - parts + 1))
+    masks = choose_probes(*bit_sums(fps), max_bits)
     probes = F.posexplode(F.array(*[F.lit(m).cast("long") for m in masks])).alias("probe", "mask")
     keys = fps.select("fp", probes).select("fp", "probe", F.expr("fp & mask").alias("part"))
     sizes = keys.groupBy("probe", "part").agg(F.count("*").alias("size")).where("size > 1")

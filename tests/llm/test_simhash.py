@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import itertools
 import random
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -61,7 +63,24 @@ def test_links_join_exactly_what_all_pairs_join(spark, max_bits, paired_bucket):
 
 def test_thresholds_add_up_at_least_cost():
     cost = [[0, 5, 9], [0, 1, 2], [0, 7, 8]]
-    assert simhash.allocate_thresholds(cost, -1) == [-1, 1, -1]
+    assert simhash.allocate_thresholds(cost, -1) == (2, [-1, 1, -1])
+
+
+def test_the_index_gets_longer_keys_with_more_fingerprints():
+    def key_bits(n: int) -> int:
+        both = np.full((64, 64), n / 4)
+        np.fill_diagonal(both, n / 2)
+        return min(mask.bit_count() for mask in (m % (1 << 64) for m in simhash.choose_probes(n, both, 2)))
+
+    assert key_bits(10**5) == 21
+    assert key_bits(10**9) >= 31
+    # Every pair within two bits still meets under some mask.
+    for n in (10**5, 10**9, 10**12):
+        both = np.full((64, 64), n / 4)
+        np.fill_diagonal(both, n / 2)
+        masks = [m % (1 << 64) for m in simhash.choose_probes(n, both, 2)]
+        pairs = itertools.combinations(range(64), 2)
+        assert all(any(not mask & (1 << a | 1 << b) for mask in masks) for a, b in pairs)
 
 
 def test_near_copies_of_a_long_text_share_a_component(documents, odd):
