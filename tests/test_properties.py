@@ -268,6 +268,13 @@ def test_silver_plan_has_no_shuffle_and_prunes_nothing_needed(inputs):
     assert "Python" not in plan
 
 
+def test_lines_are_shuffled_once_until_one_is_left_per_key(inputs):
+    summed = facts.agg_repeated_lines(inputs.silver)
+    for df in (facts.latest_per_business_key(summed), facts.tie_losses(summed)):
+        plan = _plan(df)
+        assert plan.count("Exchange") == 1 and "Sort" not in plan.partition("Exchange")[2]
+
+
 def test_landed_pairs_are_read_through_a_pushed_filter(spark, inputs):
     df = landing.land_new_files(inputs.raw, inputs.raw, "2025-01-13")
     plan = _plan(df)
