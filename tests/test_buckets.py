@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
-from sellstar.operators.merge import changed_rows, merge_fact_incremental
+from sellstar.operators.merge import changed_rows, merge_as_layer, merge_fact_incremental, merged_layers
 from sellstar.schemas import GOLD
 from sellstar.sources.buckets import merge_into_buckets, read_buckets_of
 from sellstar.sources.store import TableStore
@@ -119,3 +119,17 @@ def test_only_rows_that_change_the_fact_are_merged(spark):
     assert {r.business_key for r in changed.collect()} == {"other", "twice", "new"}
     merged = merge_fact_incremental(fact, changed)
     assert sorted(map(str, merged.collect())) == sorted(map(str, merge_fact_incremental(fact, batch).collect()))
+
+
+def test_layers_equal_merges_in_turn_and_each_writes_only_its_rows(spark, store):
+    def facts(*rows):
+        return spark.createDataFrame([{"business_key": k, "week": w} for k, w in rows], GOLD)
+
+    fact = facts(("kept", "0"), ("twice", "0"), ("twice", "0"), (None, "0"), (None, "1"), ("a", "0"))
+    expected = fact
+    merge_as_layer(store, "layers", fact)
+    for batch in (facts(("a", "1"), ("b", "1")), facts(), facts(("b", None), ("c", "3"))):
+        expected = merge_fact_incremental(expected, batch)
+        merge_as_layer(store, "layers", batch)
+        assert spark.read.parquet(store.versions("layers")[-1].path).count() == batch.count()
+        assert sorted(map(str, merged_layers(store, "layers").collect())) == sorted(map(str, expected.collect()))
