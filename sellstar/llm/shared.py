@@ -13,9 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sellstar.operators.joins import broadcast_if_small
+
 # A word is a run of characters other than blank, tab and line or page breaks.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Most bitmaps of marked rows that every executor gets. Each takes 4 KB and covers 32,768 rows of a file.
+MOST_BITMAPS = 50_000
+
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new folder under the shared checkpoint directory, which every executor reaches.
@@ -67,6 +72,26 @@ def file_based(df: DataFrame, label: str = "rows") -> DataFrame:
     return df
 
 
+def with_marks(df: DataFrame, rows: DataFrame) -> DataFrame:
+    """``df`` with ``_marked``: whether ``rows`` names the _file and _row of the row.
+
+    The places are sent to the rows as bitmaps, one bit per row, so that long
+    texts need no shuffle however many rows are named.
+    """
+    # Spark's bitmaps count from 1.
+    number = F.col("_row") + 1
+    place = F.bitmap_bit_position(number)
+    bitmaps = rows.groupBy("_file", F.bitmap_bucket_number(number).alias("_block")).agg(
+        F.bitmap_construct_agg(place).alias("_bits")
+    )
+    work_folder(df.sparkSession, "marks")
+    bitmaps = broadcast_if_small(bitmaps, MOST_BITMAPS)
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    joined = df.withColumn("_block", F.bitmap_bucket_number(number)).join(bitmaps, ["_file", "_block"], "left")
+    return joined.withColumn("_marked", marked).drop("_block", "_bits")
+
+
 def rank_in_groups(df: DataFrame, keys: list[str], order: list[str], seed: int, slots: int = 256) -> DataFrame:
     """``df`` with ``_rank``: 1, 2, ... within each group of non-null ``keys``, in seeded random order.
 

@@ -6,6 +6,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from sellstar.llm import exact_dedup
+from sellstar.llm.shared import with_marks, with_row_key
 
 
 def verdicts(df):
@@ -47,6 +48,27 @@ def test_verdicts_equal_plain_groups_also_for_large_ones(documents, monkeypatch)
     assert verdicts(found) == expected
 
 
+def test_rows_that_stay_are_not_shuffled(spark, documents):
+    docs = documents([(i, f"text {i}") for i in range(2000)])
+    rows = with_row_key(docs, {"doc_id": "doc_id"})
+    lost = rows.where("doc_id % 7 = 0").select("_file", "_row")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if many rows were lost
+    try:
+        left = exact_dedup.without_rows(docs, lost)
+        assert sorted(r.doc_id for r in left.collect()) == [i for i in range(2000) if i % 7]
+        assert "Exchange hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_marks_reach_over_many_blocks_of_a_file(spark):
+    rows = spark.range(100_000).select(F.lit(5).cast("long").alias("_file"), F.col("id").alias("_row"))
+    named = rows.where("_row % 3 = 0 OR _row BETWEEN 32760 AND 32775")
+    wrong = with_marks(rows, named).where("_marked != (_row % 3 = 0 OR _row BETWEEN 32760 AND 32775)")
+    assert wrong.count() == 0
+
+
 def test_state_goes_on_from_earlier_runs(spark, tmp_path):
     inbox, state, groups = (str(tmp_path / x) for x in ("inbox", "state", "groups"))
     schema = "digest string, doc_id long, _file long, _row long"
