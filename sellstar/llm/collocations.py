@@ -14,6 +14,7 @@ like all others.
 from __future__ import annotations
 
 import string
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -32,36 +33,48 @@ END = b"."
 ENDS = b".,;:!?\n\x0b\x0c\r"
 TO_LOWER = bytes.maketrans(string.ascii_uppercase.encode() + ENDS, string.ascii_lowercase.encode() + END * len(ENDS))
 CHUNK = 200_000
+# Bytes of text that hold about one word.
+WORD_BYTES = 5
 # Size of a filter of frequent runs as a power of two: 16 MB, whatever their number. A full filter lets rare runs
 # through, which costs time but changes no count.
 FILTER_BITS = 27
 
 
 def word_chunks(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[tuple[str, list[bytes]]]:
-    """The words of all texts by lang, in chunks that repeat the last ``overlap`` words of the chunk before."""
-    held: dict[str, list[bytes]] = {}
+    """The words of all texts by lang, in chunks that repeat the last ``overlap`` words of the chunk before.
+
+    Texts wait undivided until they make a chunk, as their words take ten times the space.
+    """
+    held: dict[str, bytearray] = {}
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
             text, at = text.as_py().translate(TO_LOWER), 0
-            words = held.setdefault(lang, [])
+            waiting = held.setdefault(lang, bytearray())
             while at < len(text):
                 # A very long text is taken in parts that end at a blank.
-                cut = text.find(b" ", at + 8 * CHUNK) + 1 or len(text)
-                words += text[at:cut].replace(END, b" . ").split()
+                cut = text.find(b" ", at + WORD_BYTES * CHUNK) + 1 or len(text)
+                waiting += text[at:cut]
                 at = cut
-                if len(words) > CHUNK:
-                    yield lang, words
-                    del words[:-overlap]
-            words.append(END)
-    for lang, words in held.items():
-        yield lang, words + [END] * overlap
+                if len(waiting) > WORD_BYTES * CHUNK:
+                    words = split_words(waiting)
+                    if len(words) > 2 * overlap:
+                        yield lang, words
+                        words = words[-overlap:]
+                    waiting[:] = b" ".join(words) + b" "
+            waiting += END
+    for lang, waiting in held.items():
+        yield lang, split_words(waiting) + [END] * overlap
+
+
+def split_words(text: bytearray) -> list[bytes]:
+    return bytes(text).replace(END, b" . ").split()
 
 
 class WordNumbers(dict):
     """Numbers of the words seen so far, in order, and their hashes."""
 
     def __init__(self):
-        self.hashes: list[int] = []
+        self.hashes = array("Q")
         self[END]
 
     def __missing__(self, word: bytes) -> int:
@@ -74,7 +87,7 @@ class WordNumbers(dict):
 
 
 def possible_runs(
-    lang: str, ids: np.ndarray, hashes: list[int], known: list[np.ndarray], longest: int
+    lang: str, ids: np.ndarray, hashes: array, known: list[np.ndarray], longest: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For 1, 2, ... ``longest`` words: a 64-bit key of the run from each place on, and whether it may be frequent.
 
@@ -105,6 +118,8 @@ def frequent_runs(texts: DataFrame, known: list[np.ndarray], least: int) -> np.n
     The first filter, of pairs, holds single words too.
     """
     longest = len(known) + 2
+    # Workers read a broadcast straight into arrays; inside the task's own code they would hold the filters twice.
+    filters = texts.sparkSession.sparkContext.broadcast(known)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, found, size = WordNumbers(), [], 0
@@ -114,8 +129,8 @@ def frequent_runs(texts: DataFrame, known: list[np.ndarray], least: int) -> np.n
             return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
         for lang, words in word_chunks(batches, longest - 1):
-            runs = list(possible_runs(lang, numbers.of(words), numbers.hashes, known, longest))
-            if not known:  # the last word comes again in the next chunk
+            runs = list(possible_runs(lang, numbers.of(words), numbers.hashes, filters.value, longest))
+            if longest == 2:  # the last word comes again in the next chunk
                 found.append(runs[0][0][:-1][runs[0][1][:-1]])
             keys, possible = runs[-1]
             found.append(keys[possible])
@@ -136,12 +151,19 @@ def frequent_runs(texts: DataFrame, known: list[np.ndarray], least: int) -> np.n
     return run_filter
 
 
+# A word number inside a window.
+NUMBER = np.dtype("<u4")
+
+
 class Node(dict):
     """An inner node of the trie: the subtree of each next word."""
 
 
 class PhraseTrie:
-    """Counts of windows of up to ``longest`` words. A hash table of over ``burst`` windows becomes a node."""
+    """Counts of windows of up to ``longest`` words. A hash table of over ``burst`` windows becomes a node.
+
+    A window is held as the bytes of its word numbers, a third of the size of a tuple.
+    """
 
     def __init__(self, longest: int, burst: int = 4096):
         self.longest, self.burst = longest, burst
@@ -161,25 +183,28 @@ class PhraseTrie:
         self.alone[lang] = np.bincount(single, minlength=len(held))
         self.alone[lang][: len(held)] += held
         starts = (lengths > 1).nonzero()[0]
-        columns = [np.where(lengths[starts] > k, ids[starts + k], 0).tolist() for k in range(self.longest)]
+        columns = [np.where(lengths[starts] > k, ids[starts + k], 0) for k in range(self.longest)]
+        found = np.stack(columns, axis=1).astype(NUMBER).view(f"V{NUMBER.itemsize * self.longest}")
         root = self.roots.setdefault(lang, Node())
-        for window, n in Counter(zip(*columns)).items():
+        for window, n in Counter(found.ravel().tolist()).items():
             parent, depth = root, 0
-            table = root.get(window[0])
+            word = word_at(window, 0)
+            table = root.get(word)
             while table.__class__ is Node:
                 depth += 1
-                parent, table = table, table.get(window[depth])
+                word = word_at(window, depth)
+                parent, table = table, table.get(word)
             if table is None:
-                table = parent[window[depth]] = {}
+                table = parent[word] = {}
             if window in table:
                 table[window] += n
                 continue
             table[window] = n
             self.size += 1
             if len(table) > self.burst and depth + 1 < self.longest:
-                parent[window[depth]] = node = Node()
+                parent[word] = node = Node()
                 for known, m in table.items():
-                    node.setdefault(known[depth + 1], {})[known] = m
+                    node.setdefault(word_at(known, depth + 1), {})[known] = m
 
     def spill(self, room: int = 0) -> Iterator[tuple[str, list[tuple[bytes, int]]]]:
         """The sorted runs of whole subtrees, the largest first, until at most ``room`` windows are left.
@@ -195,14 +220,18 @@ class PhraseTrie:
                 return
             tree = self.roots[lang].pop(first)
             self.size -= size
-            yield lang, sorted((b"".join([words[i] for i in window]), n) for window, n in windows(tree))
+            yield lang, sorted((b"".join([words[i] for i in np.frombuffer(window, NUMBER)]), n) for window, n in windows(tree))
         if not room:
             for lang, counts in self.alone.items():
                 yield lang, sorted((words[i], int(counts[i])) for i in counts.nonzero()[0])
             self.alone.clear()
 
 
-def windows(tree: dict) -> Iterator[tuple[tuple[int, ...], int]]:
+def word_at(window: bytes, place: int) -> int:
+    return int.from_bytes(window[place * NUMBER.itemsize : (place + 1) * NUMBER.itemsize], "little")
+
+
+def windows(tree: dict) -> Iterator[tuple[bytes, int]]:
     if tree.__class__ is Node:
         for part in tree.values():
             yield from windows(part)
@@ -220,6 +249,7 @@ def sorted_runs(texts: DataFrame, known: list[np.ndarray], longest: int, room: i
     A window ends where the filters ``known`` show that it gets rare. A task holds
     at most about ``room`` different windows and as many different words.
     """
+    filters = texts.sparkSession.sparkContext.broadcast(known)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = PhraseTrie(longest)
@@ -238,7 +268,7 @@ def sorted_runs(texts: DataFrame, known: list[np.ndarray], longest: int, room: i
             ids = trie.numbers.of(words)
             starts = len(ids) - longest + 1
             lengths = np.zeros(starts, np.int64)
-            for _, possible in possible_runs(lang, ids, trie.numbers.hashes, known, longest):
+            for _, possible in possible_runs(lang, ids, trie.numbers.hashes, filters.value, longest):
                 lengths += possible[:starts]
             trie.add(lang, ids, lengths)
             if len(trie.numbers) > room:

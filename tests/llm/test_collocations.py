@@ -2,9 +2,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sellstar.llm import collocations
@@ -70,6 +72,37 @@ def test_hash_tables_burst_and_whole_subtrees_are_spilled():
     assert trie.size == 0 and list(trie.spill()) == [("en", [(b"", 2), *[(b"%d " % k, 1) for k in range(5)]])]
 
 
+def test_waiting_texts_and_windows_take_little_memory():
+    """Many languages at once: their words would take over 60 MB, and windows as tuples of numbers 30 MB more."""
+    text = b" ".join(b"w%d" % (k % 5000) for k in range(100_000))
+    batch = pa.RecordBatch.from_arrays([pa.array([f"l{k}" for k in range(12)]), pa.array([text] * 12)], ["lang", "text"])
+    tracemalloc.start()
+    try:
+        chunks = collocations.word_chunks(iter([batch]), 3)
+        _, words = next(chunks)
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+        assert words[:100_000] == text.split()
+        assert sum(len(rest) for _, rest in chunks) == 11 * (100_000 + 4)
+        trie = collocations.PhraseTrie(longest=4)
+        before = tracemalloc.get_traced_memory()[0]
+        ids = np.random.default_rng(1).integers(1000, 90_000, 100_003)
+        trie.add("en", ids, np.full(100_000, 4))
+        assert (tracemalloc.get_traced_memory()[0] - before) / trie.size < 400
+    finally:
+        tracemalloc.stop()
+
+
+def test_chunks_hold_very_long_words_and_blanks(monkeypatch):
+    monkeypatch.setattr(collocations, "CHUNK", 2)
+    texts = [b"x" * 50, b" " * 90 + b"a b", b"y" * 40 + b" c " + b"z" * 40, b"", b"d e f g h i j k l m n o p q"]
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * len(texts)), pa.array(texts)], ["lang", "text"])
+    found = []
+    for _, words in collocations.word_chunks(iter([batch]), 3):
+        assert len(words) > 3
+        found += words[:-3]
+    assert found == [word for text in texts for word in [*text.split(), b"."]]
+
+
 def test_odd_rows_and_an_empty_table(documents, odd):
     rows = collocations.mine_collocations(documents(odd)).collect()
     # The very long text repeats two words; all shorter phrases lie inside these.
