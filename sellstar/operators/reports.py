@@ -380,8 +380,16 @@ def late_line_share(silver: DataFrame, weeks: int = 8) -> DataFrame:
 
 
 def repeated_line_rate(raw: DataFrame) -> DataFrame:
-    """Per landed file and load: lines, distinct lines and exact repeats inside it."""
-    per_line = raw.groupBy(*raw.columns).agg(F.count("*").alias("_n"))
+    """Per landed file and load: lines, distinct lines and exact repeats inside it.
+
+    Lines are told apart by their SHA-256 digest, a fraction of their size, so
+    whole lines are not shuffled. Each value goes in with its length: values that
+    run together otherwise, or are missing, give other digests.
+    """
+    values = [F.col(c).cast("string") for c in raw.columns]
+    parts = [F.coalesce(F.concat(F.octet_length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in values]
+    line = F.unhex(F.sha2(F.concat(*parts), 256)).alias("_line")
+    per_line = raw.groupBy("file_name", "load_ts", line).agg(F.count("*").alias("_n"))
     return per_line.groupBy("file_name", "load_ts").agg(
         F.sum("_n").alias("n_rows"),
         F.count("*").alias("n_distinct"),

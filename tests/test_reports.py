@@ -264,3 +264,13 @@ def test_registry_counts(spark):
     expect(reports.activity_profile(companies), ("10", "a", 2), ("", None, 1))
     activities = spark.createDataFrame([("1", "10"), ("1", "10"), ("2", "10"), ("2", "")], "request_cnpj string, code_cnae_sec string")
     expect(reports.secondary_activity_counts(activities), ("10", 3, 2), ("", 1, 1))
+
+
+def test_repeated_lines_are_told_apart_without_shuffling_whole_lines(spark):
+    columns = ["tier2_partnercode", "invoice_number", "file_name", "load_ts"]
+    rows = [("ab", "c"), ("a", "bc"), ("ab", "c"), (None, "abc"), ("abc", None), ("", "abc"), ("-", None), (None, "-")]
+    raw = spark.createDataFrame([(*r, "f", "2024-01-01") for r in rows], ", ".join(f"{c} string" for c in columns))
+    rate = reports.repeated_line_rate(raw)
+    assert [tuple(r) for r in rate.collect()] == [("f", "2024-01-01", 8, 7, 1)]
+    shuffles = [s for s in rate._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in s]
+    assert shuffles and not any("invoice_number" in s for s in shuffles)
