@@ -1,6 +1,6 @@
 """Column expressions used by every step. All are native Spark expressions."""
 
-from sellstar.functions.text import ci, cut, digits_only, remove_substrings, CI_COLLATION
+from sellstar.functions.text import ci, cut, digits_only, packed, remove_substrings, unpacked, CI_COLLATION
 from sellstar.functions.dates import date_from_serial, ntz_literal, parse_mixed_dates
 from sellstar.functions.quantity import parse_quantity
 from sellstar.functions.keys import business_key, stable_id, product_model
@@ -15,7 +15,9 @@ __all__ = [
     "ci",
     "cut",
     "digits_only",
+    "packed",
     "remove_substrings",
+    "unpacked",
     "date_from_serial",
     "parse_mixed_dates",
     "ntz_literal",

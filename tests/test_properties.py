@@ -4,16 +4,20 @@ error bounds of the sketches, and the plan shapes the jobs rely on at scale."""
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 import math
 import os
 import tempfile
 from collections import Counter
+from decimal import Decimal
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from sellstar.functions import business_key
 from sellstar.jobs import dimensions as dim_jobs
 from sellstar.jobs import reports as report_jobs
 from sellstar.jobs._inputs import Inputs
@@ -275,6 +279,23 @@ def test_lines_are_shuffled_once_until_one_is_left_per_key(inputs):
         assert plan.count("Exchange") == 1 and "Sort" not in plan.partition("Exchange")[2]
 
 
+def test_lines_travel_packed_and_without_keys_that_follow_from_them(spark, inputs):
+    plan = _plan(facts.agg_repeated_lines(inputs.silver))
+    sent = plan.partition("Exchange")[2].split("\n")[1]
+    assert "_texts" in sent and "AS business_key" not in sent and "AS file_name" not in sent
+
+    # Made-up lines: keys that do not follow from the values, and values that hold the marks of packed texts.
+    names = [*facts.EXACT_GROUP_COLUMNS, *facts.CI_GROUP_COLUMNS, "qty"]
+    odd = ["", None, "\x1f", "\x1e", "\x1e0\x1f", "\x1e1", "a\x1f\x1eb", " x ", "\r\n", "é"]
+    columns = inputs.silver.select(*names).schema
+    kept = {"sales_date": None, "load_ts": dt.datetime(2024, 1, 8), "qty": Decimal("1.00")}
+    rows = [tuple(kept.get(c, odd[(i + j) % len(odd)]) for j, c in enumerate(names)) for i in range(len(odd))]
+    lines = spark.createDataFrame(rows, T.StructType([T.StructField(f.name, f.dataType) for f in columns]))
+    assert spark_rows(facts.lines_by_key(lines).select(*names)) == spark_rows(lines)
+    computed = lines.withColumn("business_key", business_key())
+    assert spark_rows(facts.lines_by_key(computed).select(*names)) == spark_rows(computed)
+
+
 def test_landed_pairs_are_read_through_a_pushed_filter(spark, inputs):
     df = landing.land_new_files(inputs.raw, inputs.raw, "2025-01-13")
     plan = _plan(df)
