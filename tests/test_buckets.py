@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
-from sellstar.operators.merge import changed_rows, merge_as_layer, merge_fact_incremental, merged_layers
+from sellstar import schemas
+from sellstar.jobs import warehouse
+from sellstar.operators.merge import changed_rows, merge_as_layer, merge_fact_incremental, merge_rebuilt_fact, merged_layers
 from sellstar.schemas import GOLD
 from sellstar.sources.buckets import merge_into_buckets, read_buckets_of
 from sellstar.sources.store import TableStore
@@ -121,6 +123,44 @@ def test_only_rows_that_change_the_fact_are_merged(spark):
     assert sorted(map(str, merged.collect())) == sorted(map(str, merge_fact_incremental(fact, batch).collect()))
 
 
+def test_a_rebuilt_fact_is_computed_once_and_merged_by_the_same_rule(spark):
+    def facts(*rows):
+        return spark.createDataFrame([{"business_key": k, "week": w} for k, w in rows], GOLD)
+
+    computed = spark.sparkContext.accumulator(0)
+
+    def noted(week):
+        computed.add(1)
+        return week
+
+    fact = facts(("kept", "0"), ("twice", "0"), ("twice", "0"), ("held twice", "1"), ("held twice", None), (None, "0"))
+    batch = facts(("twice", "1"), ("new", None), ("new again", "2"), (None, "3"))
+    rebuilt = batch.withColumn("week", F.udf(noted, "string")("week"))
+    merged = sorted(map(str, merge_rebuilt_fact(fact, rebuilt).collect()))
+    assert computed.value == 4
+    assert merged == sorted(map(str, merge_fact_incremental(fact, batch).collect()))
+
+
+def test_the_stored_fact_is_merged_with_one_pass_over_the_lines(spark, tmp_path):
+    plans = []
+
+    class NotingStore(TableStore):
+        def _write(self, df, table, kind, token=None):
+            plans.append((table, df._jdf.queryExecution().optimizedPlan().toString()))
+            return super()._write(df, table, kind, token)
+
+    tables = {
+        "sellout_raw": schemas.RAW, "fact_sellout": GOLD, "dim_company": schemas.DIM_COMPANY,
+        "dim_product": schemas.DIM_PRODUCT, "dim_distributor": schemas.DIM_DISTRIBUTOR,
+    }
+    for name, schema in tables.items():
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    warehouse.fact_table(spark, str(tmp_path), store=NotingStore(spark, str(tmp_path / "store")))
+    # Only the scan of the landed lines has their sales date as text.
+    scans = [plan.count("salesdate#") and plan.count("Relation [tier2_partnercode") for table, plan in plans if table == "fact_sellout"]
+    assert scans == [1]
+
+
 def test_layers_equal_merges_in_turn_and_each_writes_only_its_rows(spark, store):
     def facts(*rows):
         return spark.createDataFrame([{"business_key": k, "week": w} for k, w in rows], GOLD)
