@@ -37,13 +37,11 @@ def quarantine_unparsed_values(
     raw: DataFrame, excluded: str = cleanse.DEFAULT_EXCLUDED_DISTRIBUTOR
 ) -> DataFrame:
     """In-scope lines whose sales date or quantity did not parse, with the source text."""
-    typed = cleanse.silver_columns(
-        raw, carry=[F.col("salesdate").alias("_salesdate"), F.col("qty").alias("_qty_text")]
-    )
-    kept = typed.where(
-        cleanse.distributor_kept(F.col("distributor_name"), excluded)
-        & cleanse.type_in_scope(F.col("type"))
-    )
+    return unparsed_lines(cleanse.silver_with_unparsed(raw, excluded))
+
+
+def unparsed_lines(silver: DataFrame) -> DataFrame:
+    """The lines of ``silver_with_unparsed`` whose sales date or quantity did not parse, and which of the two."""
     bad_date = F.col("sales_date").isNull()
     bad_qty = F.col("qty").isNull()
     problem = (
@@ -51,12 +49,12 @@ def quarantine_unparsed_values(
         .when(bad_date, F.lit("date"))
         .otherwise(F.lit("qty"))
     )
-    return kept.where(bad_date | bad_qty).select(
+    return silver.where(bad_date | bad_qty).select(
         "file_name",
         "load_ts",
         "nf_number",
-        F.col("_salesdate").alias("salesdate"),
-        F.col("_qty_text").alias("qty_text"),
+        "salesdate",
+        "qty_text",
         problem.alias("problem"),
     )
 
